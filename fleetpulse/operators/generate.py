@@ -22,9 +22,9 @@ DEFAULT_TICKS = 3
 DEFAULT_START = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 
-def _scaled(u, low_fraction: float, scale: float, shift: float = 0.0):
-    # (0.9u + 0.1) * scale + shift: the original draw keeps IDs away from the smallest values.
-    return ((F.lit(1.0 - low_fraction) * u + F.lit(low_fraction)) * F.lit(scale) + F.lit(shift))
+def _scaled(u, scale: float, shift: float = 0.0):
+    # (0.9u + 0.1) * scale + shift: the original draw keeps values off the bottom tenth of the range.
+    return (F.lit(0.9) * u + F.lit(0.1)) * F.lit(float(scale)) + F.lit(float(shift))
 
 
 def _ranked(dim: DataFrame, id_col: str) -> tuple[DataFrame, int]:
@@ -55,10 +55,10 @@ def generate_fleet(
     r = F.col("id")
     draws = spark.range(n).select(
         r.alias("r"),
-        _scaled(uniform_draw(seed, "car_id", r), 0.1, 1e7).cast("int").alias("car_id"),
-        _scaled(uniform_draw(seed, "driver_id", r), 0.1, 1e9).cast("int").alias("driver_id"),
-        _scaled(uniform_draw(seed, "car_model", r), 0.1, n_models, 1.0).cast("int").alias("_model_rank"),
-        _scaled(uniform_draw(seed, "color_id", r), 0.1, n_colors, 1.0).cast("int").alias("_color_rank"),
+        _scaled(uniform_draw(seed, "car_id", r), 1e7).cast("int").alias("car_id"),
+        _scaled(uniform_draw(seed, "driver_id", r), 1e9).cast("int").alias("driver_id"),
+        _scaled(uniform_draw(seed, "car_model", r), n_models, 1.0).cast("int").alias("_model_rank"),
+        _scaled(uniform_draw(seed, "color_id", r), n_colors, 1.0).cast("int").alias("_color_rank"),
     )
     with_model = draws.join(F.broadcast(ranked_models), F.col("_model_rank") == F.col("_rank")).select(
         "r", "car_id", "driver_id", F.col("_id").cast("int").alias("car_model"), "_color_rank"

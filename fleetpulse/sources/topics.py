@@ -131,13 +131,15 @@ def topic_stream_writer(messages: DataFrame, topic: Topic, checkpoint: str) -> D
     )
 
 
-def stage_dump(messages: DataFrame, topic: Topic, appends: int) -> None:
+def stage_dump(messages: DataFrame, topic: Topic, appends: int, files_per_append: int | None = None) -> None:
     """Load a topic dump into a folder topic as ``appends`` ordered appends.
 
     Messages are split into ``appends`` slices by producer time (ties kept in
     partition and offset order) and each slice is appended as its own write, so
     a file stream over the folder sees them in the order they were produced.
     Each slice is one filtered scan of the dump; the dump is never collected.
+    ``files_per_append`` folds each append into that many files, so a stream
+    reading one file per batch replays one slice per batch.
     """
     if topic.is_kafka:
         raise ValueError("stage_dump loads folder topics; publish to Kafka with write_topic")
@@ -154,4 +156,7 @@ def stage_dump(messages: DataFrame, topic: Topic, appends: int) -> None:
             cond = cond & (micros <= F.lit(hi))
         if lo is None:
             cond = cond | F.col("timestamp").isNull()
-        messages.where(cond).write.mode("append").parquet(topic.folder)
+        part = messages.where(cond)
+        if files_per_append:
+            part = part.coalesce(files_per_append)
+        part.write.mode("append").parquet(topic.folder)
