@@ -6,16 +6,18 @@ partition, as the original job did, every row goes to one task. Here the lag is
 computed in two levels:
 
 1. Rows are split into time buckets per car (``bucket_seconds``), and the lag
-   is taken inside each (car, bucket) with a window function.
-2. Each (car, bucket) keeps only its last row; the lag over these one-row
-   summaries gives every bucket the row before its first row: the same car's
-   previous non-empty bucket (``scope="car"``), or the previous (car, bucket)
-   in one global car-then-time order (``scope="global"``).
-3. The first row of each bucket takes its lag from step 2, via a join that
-   reuses the partitioning of step 1.
-
-A bucket holds at most ``bucket_seconds`` windows of one car, and the summary
-has one row per (car, bucket), so no task grows with the hot car's volume.
+   is taken inside each (car, bucket) with a window function, which also marks
+   each bucket's first and last row.
+2. Only those boundary rows (at most two per bucket) go through a second lag,
+   ordered by bucket then time: the row before a bucket's first row is the
+   last row of the previous non-empty bucket of the same car
+   (``scope="car"``), or of the previous (car, bucket) in one global
+   car-then-time order (``scope="global"``).
+3. The corrected first rows are put back with the other rows by a union; no
+   join, and both branches read the same shuffle of step 1.
+
+A bucket holds at most ``bucket_seconds`` rows of one car, and step 2 sees at
+most two rows per bucket, so no task grows with the hot car's volume.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ _KEY = "_lag_key"
 _BUCKET = "_lag_bucket"
 _PREV_ORDER = "_lag_prev_order"
 _LAST = "_lag_last"
-_PREV_LAST = "_lag_prev_last"
+_IS_LAST = "_lag_is_last"
 
 
 def global_lag(
@@ -98,25 +100,32 @@ def lag_values(
     keyed = (
         rows.withColumn(_NULL_RANK, F.when(F.col(key).isNull(), F.lit(0)).otherwise(F.lit(1)))
         .withColumn(_KEY, F.coalesce(F.col(key), F.lit(0).cast(rows.schema[key].dataType)))
-        .withColumn(_BUCKET, F.floor(F.unix_seconds(F.col(order)) / F.lit(bucket_seconds)))
+        # Non-nullable keys: the join below then infers no filters that would
+        # change the summary branch and stop it from reusing the window's shuffle.
+        .withColumn(_BUCKET, F.coalesce(F.floor(F.unix_seconds(F.col(order)) / F.lit(bucket_seconds)), F.lit(0).cast("long")))
     )
     group = [_NULL_RANK, _KEY, _BUCKET]
     in_bucket = Window.partitionBy(*group).orderBy(order)
-    packed = F.struct(*[F.col(v) for v in values])
-    local = keyed.withColumn(_PREV_ORDER, F.lag(order).over(in_bucket))
+    local = keyed.withColumn(_PREV_ORDER, F.lag(order).over(in_bucket)).withColumn(
+        _IS_LAST, F.lead(order).over(in_bucket).isNull()
+    )
     for v, o in zip(values, out_names):
         local = local.withColumn(o, F.lag(v).over(in_bucket))
 
-    summary = keyed.groupBy(*group).agg(F.max_by(packed, F.col(order)).alias(_LAST))
+    first = F.col(_PREV_ORDER).isNull()
+    # Boundary rows: the first and last row of each (key, bucket), at most two per bucket.
+    # Ordered by (bucket, order), the row before a bucket's first row is the last
+    # row of the previous non-empty bucket.
+    boundary = local.where(first | F.col(_IS_LAST))
     if scope == "car":
-        across = Window.partitionBy(_NULL_RANK, _KEY).orderBy(_BUCKET)
-        summary = summary.withColumn(_PREV_LAST, F.lag(_LAST).over(across))
+        across = Window.partitionBy(_NULL_RANK, _KEY).orderBy(_BUCKET, order)
+        fixed = boundary
+        for v, o in zip(values, out_names):
+            fixed = fixed.withColumn(o, F.lag(v).over(across))
     else:
-        summary = global_lag(summary, [_NULL_RANK, _KEY, _BUCKET], F.col(_LAST), _PREV_LAST)
-    summary = summary.select(*group, _PREV_LAST)
-
-    joined = local.join(summary, group, "left")
-    first = F.col(_PREV_ORDER).isNull()
-    for v, o in zip(values, out_names):
-        joined = joined.withColumn(o, F.when(first, F.col(f"{_PREV_LAST}.{v}")).otherwise(F.col(o)))
-    return joined.drop(_NULL_RANK, _KEY, _BUCKET, _PREV_ORDER, _PREV_LAST)
+        fixed = global_lag(boundary, [_NULL_RANK, _KEY, _BUCKET, order], F.struct(*[F.col(v) for v in values]), _LAST)
+        for v, o in zip(values, out_names):
+            fixed = fixed.withColumn(o, F.col(f"{_LAST}.{v}"))
+        fixed = fixed.drop(_LAST)
+    result = local.where(~first).unionByName(fixed.where(first))
+    return result.drop(_NULL_RANK, _KEY, _BUCKET, _PREV_ORDER, _IS_LAST)

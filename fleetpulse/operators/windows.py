@@ -25,32 +25,78 @@ def _averages():
     ]
 
 
+def _duration_micros(duration: str) -> int:
+    """Microseconds of a duration such as ``"10 seconds"`` or ``"1 minute"``."""
+    amount, unit = duration.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return int(float(amount) * scale * 1_000_000)
+
+
 def window_averages(
     readings: DataFrame,
     size: str = WINDOW_SIZE,
     slide: str | None = WINDOW_SLIDE,
     with_count: bool = False,
 ) -> DataFrame:
-    """Average gear, speed and rpm per car and event-time window.
+    """Average gear, speed and rpm per car and event-time window (batch).
 
     Windows are epoch-aligned and half-open ``[start, start + size)``; with
     a ``slide`` each reading falls in ``size / slide`` windows, without one in
     exactly one (tumbling). A reading with a NULL event time falls in none;
-    empty windows give no row; averages skip NULLs. Grouping by (car, window)
-    spreads the hot car over many keys, and partial aggregation runs before
-    the shuffle.
+    empty windows give no row; averages skip NULLs.
+
+    Each reading is expanded into the starts of its windows with integer
+    arithmetic on epoch microseconds, then grouped by (car, start): the hot
+    car is spread over many keys, and partial aggregation runs before the
+    shuffle. (This plan, unlike ``F.window``'s sliding expansion, lets Spark
+    reuse the shuffle when the windows feed two branches, as the lags do.)
     """
-    window = F.window("event_time", size, slide) if slide else F.window("event_time", size)
+    size_us = _duration_micros(size)
+    slide_us = _duration_micros(slide) if slide else size_us
+    per_reading = -(-size_us // slide_us)
+    micros = F.unix_micros("event_time")
+    last_start = micros - F.pmod(micros, F.lit(slide_us))
+    expanded = readings.where(F.col("event_time").isNotNull()).select(
+        "car_id",
+        "gear",
+        "speed",
+        "rpm",
+        micros.alias("_micros"),
+        F.explode(
+            F.sequence(last_start - F.lit((per_reading - 1) * slide_us), last_start, F.lit(slide_us))
+        ).alias("_start"),
+    )
+    if size_us % slide_us:
+        expanded = expanded.where(F.col("_start") + F.lit(size_us) > F.col("_micros"))
     aggs = ([F.count(F.lit(1)).alias("readings")] if with_count else []) + _averages()
+    return (
+        expanded.groupBy("car_id", "_start")
+        .agg(*aggs)
+        .select(
+            "car_id",
+            F.timestamp_micros("_start").alias("window_start"),
+            F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
+            *(["readings"] if with_count else []),
+            *AVERAGE_FIELDS,
+        )
+    )
+
+
+def stream_window_averages(
+    readings: DataFrame,
+    size: str = WINDOW_SIZE,
+    slide: str | None = WINDOW_SLIDE,
+) -> DataFrame:
+    """The same windows for a stream, via ``F.window`` so the watermark can finalize them."""
+    window = F.window("event_time", size, slide) if slide else F.window("event_time", size)
     return (
         readings.select("car_id", "event_time", "gear", "speed", "rpm")
         .groupBy("car_id", window.alias("window"))
-        .agg(*aggs)
+        .agg(*_averages())
         .select(
             "car_id",
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
-            *(["readings"] if with_count else []),
             *AVERAGE_FIELDS,
         )
     )

@@ -19,13 +19,18 @@ def run_topic(spark: SparkSession, name: str) -> Topic:
     return Topic(name=name, folder=fresh_folder(spark, name))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage (reliable checkpoint in the checkpoint root).
+def materialize(df: DataFrame, name: str = "result") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the checkpoint root and read it back.
 
     Used where a job both publishes a result and returns it, so the result is
-    not computed twice.
+    computed once; the lineage is cut at the written table. (A reliable
+    ``checkpoint()`` would run the plan twice: once for the action, once to
+    write the checkpoint.)
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def publish_rows(rows: DataFrame, key, topic: Topic) -> None:

@@ -59,11 +59,12 @@ def _batch_rows(spark: SparkSession, path: str, columns) -> DataFrame:
 def _enrich_stream_to_topic(spark: SparkSession, folder: str, readings: Topic, cars: DataFrame, files_per_batch=None, batches=None) -> Topic:
     out = run_topic(spark, ENRICHED_TOPIC)
     checkpoint = fresh_folder(spark, "checkpoint-enrich")
-    stream = sq.enriched_stream(spark, readings, cars, inputs.models(spark, folder), inputs.colors(spark, folder), files_per_batch)
+    models, colors = inputs.models(spark, folder), inputs.colors(spark, folder)
+    stream = sq.enriched_stream(spark, readings, cars, models, colors, fresh_folder(spark, "fleet"), files_per_batch)
     writer = sq.enrich_writer(stream, out, checkpoint)
     if batches:
         run_batches(writer, batches)
-        stream = sq.enriched_stream(spark, readings, cars, inputs.models(spark, folder), inputs.colors(spark, folder), files_per_batch)
+        stream = sq.enriched_stream(spark, readings, cars, models, colors, fresh_folder(spark, "fleet"), files_per_batch)
         writer = sq.enrich_writer(stream, out, checkpoint)
     run_available(writer)
     return out
@@ -112,7 +113,7 @@ def fleet_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
     middle = messages.select(F.percentile_approx(F.unix_micros("timestamp"), 0.5, 10000)).first()[0]
     early = F.unix_micros("timestamp") <= F.lit(middle)
     stage_dump(messages.where(early), readings, 1)
-    run_available(sq.enrich_writer(sq.enriched_stream(spark, readings, read_written(spark, fleet_path), models, colors), out, checkpoint))
+    run_available(sq.enrich_writer(sq.enriched_stream(spark, readings, read_written(spark, fleet_path), models, colors, fresh_folder(spark, "fleet")), out, checkpoint))
 
     refreshed = (
         distinct_cars(read_written(spark, fleet_path))
@@ -122,7 +123,7 @@ def fleet_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
     )
     write_table(materialize(refreshed), fleet_path)
     stage_dump(messages.where(~early), readings, 1)
-    run_available(sq.enrich_writer(sq.enriched_stream(spark, readings, read_written(spark, fleet_path), models, colors), out, checkpoint))
+    run_available(sq.enrich_writer(sq.enriched_stream(spark, readings, read_written(spark, fleet_path), models, colors, fresh_folder(spark, "fleet")), out, checkpoint))
     return _published_enriched(spark, out)
 
 

@@ -21,6 +21,7 @@ from fleetpulse.operators.alerts import DEFAULT_LIMITS, DrivingLimits, sort_for_
 from fleetpulse.operators.anomalies import DEFAULT_JUMPS, JumpLimits, anomalies
 from fleetpulse.operators.enrich import enrich
 from fleetpulse.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, lagged_averages, sliding_averages
+from fleetpulse.operators.windows import stream_window_averages as _windows_of_stream
 from fleetpulse.schemas import AVERAGE_FIELDS, ENRICHED_FIELDS, ENRICHED_SCHEMA, READING_SCHEMA
 from fleetpulse.sources.topics import Topic, read_topic_stream, topic_stream_writer, write_topic
 
@@ -50,14 +51,15 @@ def _publish_batch(rows: DataFrame, key, topic: Topic | None, batch_id: int) ->
 # --- stateless: enrichment and alerts -------------------------------------------------
 
 
-def static_car_dimension(cars: DataFrame) -> DataFrame:
-    """Snapshot the fleet read when a stream starts (a reliable checkpoint).
+def static_car_dimension(cars: DataFrame, snapshot: str) -> DataFrame:
+    """Snapshot the fleet read when a stream starts, as a Parquet table at ``snapshot``.
 
     The stream joins every batch against this snapshot, so replacing the fleet
     table while the query runs neither breaks nor changes it; restart the
     query to pick up a new fleet.
     """
-    return cars.checkpoint(eager=True)
+    cars.write.parquet(snapshot)
+    return cars.sparkSession.read.parquet(snapshot)
 
 
 def enriched_stream(
@@ -66,11 +68,15 @@ def enriched_stream(
     cars: DataFrame,
     models: DataFrame,
     colors: DataFrame,
+    fleet_snapshot: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The readings topic as a stream of enriched readings (stream-static inner joins)."""
+    """The readings topic as a stream of enriched readings (stream-static inner joins).
+
+    The fleet is snapshotted to ``fleet_snapshot`` (a new folder) when the stream is defined.
+    """
     decoded = decode_values(read_topic_stream(spark, readings, files_per_batch), READING_SCHEMA)
-    return enrich(decoded, static_car_dimension(cars), models, colors)
+    return enrich(decoded, static_car_dimension(cars, fleet_snapshot), models, colors)
 
 
 def enrich_writer(enriched: DataFrame, out: Topic, checkpoint: str) -> DataStreamWriter:
@@ -126,7 +132,7 @@ def stream_window_averages(
     windows already emitted are dropped as late. Run in append mode: each
     (car, window) row is emitted once, when it is final.
     """
-    return sliding_averages(decoded.withWatermark("event_time", delay), size, slide)
+    return _windows_of_stream(decoded.withWatermark("event_time", delay), size, slide)
 
 
 @dataclass
