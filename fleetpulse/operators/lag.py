@@ -48,11 +48,11 @@ def global_lag(
     """Add ``out`` = ``value`` of the previous row in the global order of ``order_cols``.
 
     ``order_cols`` must be non-NULL and unique together. The rows are range
-    partitioned on the order, the lag is taken inside each range partition,
-    and the first row of each partition looks up the last row of the previous
-    non-empty partition in a table with one row per partition. Only that
-    table, whose size is bounded by the partition count, is ordered in a single
-    task and broadcast.
+    partitioned on the order and the lag is taken inside each range partition.
+    The first row of a partition needs the last row of the previous non-empty
+    partition: only the first and last row of each partition (at most two per
+    partition, a table bounded by the partition count) are ordered in a single
+    task to find it, and the corrected first rows are put back by a union.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -63,18 +63,16 @@ def global_lag(
         .withColumn("_gl_pid", F.spark_partition_id())
     )
     in_part = Window.partitionBy("_gl_pid").orderBy(*order)
-    local = ranged.withColumn("_gl_prev", F.lag("_gl_value").over(in_part)).withColumn(
-        "_gl_first", F.row_number().over(in_part) == 1
+    local = (
+        ranged.withColumn(out, F.lag("_gl_value").over(in_part))
+        .withColumn("_gl_first", F.lag(order_cols[0]).over(in_part).isNull())
+        .withColumn("_gl_last", F.lead(order_cols[0]).over(in_part).isNull())
     )
-    tails = ranged.groupBy("_gl_pid").agg(F.max_by("_gl_value", F.struct(*order)).alias("_gl_tail"))
-    # One row per range partition: a bounded table, safe to order in one task and broadcast.
-    tails = tails.withColumn("_gl_prev_tail", F.lag("_gl_tail").over(Window.orderBy("_gl_pid"))).select(
-        "_gl_pid", "_gl_prev_tail"
-    )
-    joined = local.join(F.broadcast(tails), "_gl_pid", "left")
-    return joined.withColumn(
-        out, F.when(F.col("_gl_first"), F.col("_gl_prev_tail")).otherwise(F.col("_gl_prev"))
-    ).drop("_gl_value", "_gl_pid", "_gl_prev", "_gl_first", "_gl_prev_tail")
+    ends = local.where(F.col("_gl_first") | F.col("_gl_last"))
+    # At most two rows per range partition: bounded by the partition count.
+    fixed = ends.withColumn(out, F.lag("_gl_value").over(Window.orderBy("_gl_pid", *order)))
+    result = local.where(~F.col("_gl_first")).unionByName(fixed.where(F.col("_gl_first")))
+    return result.drop("_gl_value", "_gl_pid", "_gl_first", "_gl_last")
 
 
 def lag_values(

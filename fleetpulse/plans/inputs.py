@@ -45,12 +45,27 @@ def enriched_topic(folder: str) -> Topic:
     return dump_topic(folder, "enriched_messages", ENRICHED_TOPIC)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
+
+    JSON decoding is the costly step, and a topic dump stored as a few large
+    row groups scans as a handful of tasks. Such an input is hash-partitioned
+    (on all columns, so a retried task gets the same rows) over the default
+    parallelism before decoding. A large input already scans as many
+    partitions as there are slots, and is left alone.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, F.xxhash64(*df.columns))
+
+
 def reading_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "sensor_messages")
+    return spread(read_table(spark, folder, "sensor_messages"))
 
 
 def enriched_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "enriched_messages")
+    return spread(read_table(spark, folder, "enriched_messages"))
 
 
 def decoded_readings(spark: SparkSession, folder: str) -> DataFrame:
