@@ -50,14 +50,15 @@ def spread(df: DataFrame) -> DataFrame:
 
     JSON decoding is the costly step, and a topic dump stored as a few large
     row groups scans as a handful of tasks. Such an input is hash-partitioned
-    (on all columns, so a retried task gets the same rows) over the default
-    parallelism before decoding. A large input already scans as many
-    partitions as there are slots, and is left alone.
+    on the message identity (topic partition and offset; deterministic, so a
+    retried task gets the same rows, and only these two small columns are read
+    besides the value) over the default parallelism before decoding. A large
+    input already scans as many partitions as there are slots, and is left alone.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
-    return df.repartition(slots, F.xxhash64(*df.columns))
+    return df.repartition(slots, F.col("partition"), F.col("offset"))
 
 
 def reading_messages(spark: SparkSession, folder: str) -> DataFrame:
