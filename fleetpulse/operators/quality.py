@@ -62,3 +62,58 @@ def quarantine(messages: DataFrame, cars: DataFrame, max_broadcast_rows: int = D
 def quality_counts(messages: DataFrame, cars: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Message count per outcome; the counts sum to the message count."""
     return classify_messages(messages, cars, max_broadcast_rows).groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
+
+
+# Delay bands of message_lateness, in seconds after the event: within the stream
+# watermark, within a minute, or later.
+WATERMARK_SECONDS = 10
+LATE_SECONDS = 60
+
+
+def lateness_by_hour(messages: DataFrame) -> DataFrame:
+    """Delivery delay (producer time minus event time) of decoded readings, per UTC hour of event time.
+
+    ``early``: produced before its event time; ``on_time``: within the
+    10-second watermark; ``late``: within a minute; ``very_late``: later.
+    Readings without an event time are left out.
+    """
+    decoded = decode_values(messages, READING_SCHEMA, keep=("timestamp",))
+    delay = (F.unix_micros("timestamp") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    timed = decoded.where(F.col("event_time").isNotNull()).select(
+        F.window("event_time", "1 hour").start.alias("hour_start"), delay.alias("delay")
+    )
+    return timed.groupBy("hour_start").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("delay") < 0, 1)).alias("early"),
+        F.count(F.when((F.col("delay") >= 0) & (F.col("delay") <= WATERMARK_SECONDS), 1)).alias("on_time"),
+        F.count(F.when((F.col("delay") > WATERMARK_SECONDS) & (F.col("delay") <= LATE_SECONDS), 1)).alias("late"),
+        F.count(F.when(F.col("delay") > LATE_SECONDS, 1)).alias("very_late"),
+        F.max("delay").alias("max_delay_seconds"),
+    )
+
+
+def repeats_by_partition(messages: DataFrame) -> DataFrame:
+    """Per topic partition: messages, exact copies, and redeliveries.
+
+    Rows equal in (partition, offset) are copies of one message;
+    ``exact_copies`` counts the extra rows. A redelivery is a message whose
+    key and value already appeared at a lower offset of the same partition
+    (messages without a value are not matched). Both counts group on keys
+    that are unique or nearly so, with partial aggregation before each shuffle.
+    """
+    per_partition = messages.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        (F.count(F.lit(1)) - F.countDistinct("offset")).alias("exact_copies"),
+    )
+    delivered = messages.where(F.col("value").isNotNull()).select("partition", "offset", "key", "value").dropDuplicates(
+        ["partition", "offset"]
+    )
+    redeliveries = (
+        delivered.groupBy("partition", "key", "value")
+        .agg((F.count(F.lit(1)) - 1).alias("extra"))
+        .groupBy("partition")
+        .agg(F.sum("extra").alias("redeliveries"))
+    )
+    return per_partition.join(redeliveries, "partition", "left").select(
+        "partition", "messages", "exact_copies", F.coalesce("redeliveries", F.lit(0)).cast("long").alias("redeliveries")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.functions.json import decode_values, encode_rows
 from fleetpulse.operators.alerts import threshold_alerts
 from fleetpulse.operators.enrich import enrich, with_event_check, with_expected_gear
-from fleetpulse.operators.quality import quality_counts, quarantine
+from fleetpulse.operators.quality import lateness_by_hour, quality_counts, quarantine, repeats_by_partition
 from fleetpulse.plans import inputs
 from fleetpulse.plans.inputs import (
     DECODED_ENRICHED_SQL,
@@ -170,6 +170,45 @@ MESSAGE_QUALITY_COUNTS_SQL = f"""
 SELECT outcome, CAST(count(*) AS BIGINT) AS messages FROM ({_CLASSIFIED_SQL}) GROUP BY outcome
 """
 
+def message_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery delay of reading messages per hour of event time, against the stream watermark."""
+    inputs.start(spark)
+    return output(lateness_by_hour(inputs.reading_messages(spark, folder)))
+
+
+MESSAGE_LATENESS_SQL = f"""
+SELECT date_trunc('hour', event_time) AS hour_start, CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE delay < 0) AS BIGINT) AS early,
+       CAST(count(*) FILTER (WHERE delay >= 0 AND delay <= 10) AS BIGINT) AS on_time,
+       CAST(count(*) FILTER (WHERE delay > 10 AND delay <= 60) AS BIGINT) AS late,
+       CAST(count(*) FILTER (WHERE delay > 60) AS BIGINT) AS very_late,
+       max(delay) AS max_delay_seconds
+FROM (SELECT event_time, (epoch_us("timestamp") - epoch_us(event_time)) / 1000000.0e0 AS delay
+      FROM ({DECODED_READINGS_SQL}) WHERE event_time IS NOT NULL)
+GROUP BY 1
+"""
+
+
+def message_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition of the readings topic: messages, exact copies and redeliveries."""
+    inputs.start(spark)
+    return repeats_by_partition(inputs.reading_messages(spark, folder))
+
+
+MESSAGE_REPEATS_SQL = """
+WITH per_partition AS (
+  SELECT "partition", CAST(count(*) AS BIGINT) AS messages,
+         CAST(count(*) - count(DISTINCT "offset") AS BIGINT) AS exact_copies
+  FROM sensor_messages GROUP BY 1),
+delivered AS (SELECT DISTINCT ON ("partition", "offset") "partition", "offset", key, value
+              FROM sensor_messages WHERE value IS NOT NULL),
+redeliveries AS (
+  SELECT "partition", sum(n - 1) AS redeliveries
+  FROM (SELECT "partition", key, value, count(*) AS n FROM delivered GROUP BY ALL) GROUP BY 1)
+SELECT p."partition", p.messages, p.exact_copies, CAST(coalesce(r.redeliveries, 0) AS BIGINT) AS redeliveries
+FROM per_partition p LEFT JOIN redeliveries r ON p."partition" = r."partition"
+"""
+
 __all__ = [
     "decode_enriched_messages",
     "decode_messages",
@@ -177,7 +216,9 @@ __all__ = [
     "enrich_readings",
     "event_ids",
     "expected_gear",
+    "message_lateness",
     "message_quality_counts",
+    "message_repeats",
     "message_quarantine",
     "readings_to_alerts",
     "topic_roundtrip",

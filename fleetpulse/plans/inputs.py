@@ -133,7 +133,7 @@ _ENRICHED_KINDS = _READING_KINDS + [
 def _decoded_sql(table: str, kinds) -> str:
     fields = ",\n  ".join(_json_field_sql(n, k) for n, k in kinds)
     return (
-        f'SELECT "partition", "offset", key, value,\n  {fields}\n'
+        f'SELECT "partition", "offset", "timestamp", key, value,\n  {fields}\n'
         f"FROM (SELECT *, CASE WHEN value IS NOT NULL AND json_valid(decode(value)) "
         f"AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j FROM {table})"
     )

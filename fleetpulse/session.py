@@ -38,13 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a fresh local folder
-    is created and registered as the checkpoint folder.
+    Only a local-mode session without either gets a fresh local folder; on a
+    cluster a machine-local folder would be wrong, so the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="fleetpulse-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

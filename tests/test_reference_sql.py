@@ -31,6 +31,8 @@ CASES = [
     (enrichment.message_quarantine, enrichment.MESSAGE_QUARANTINE_SQL),
     (enrichment.message_quality_counts, enrichment.MESSAGE_QUALITY_COUNTS_SQL),
     (enrichment.topic_roundtrip, enrichment.TOPIC_ROUNDTRIP_SQL),
+    (enrichment.message_lateness, enrichment.MESSAGE_LATENESS_SQL),
+    (enrichment.message_repeats, enrichment.MESSAGE_REPEATS_SQL),
     (fleet.car_dimension, fleet.CAR_DIMENSION_SQL),
     (fleet.distinct_cars, fleet.DISTINCT_CARS_SQL),
     (fleet.fleet_outer_join, fleet.FLEET_OUTER_JOIN_SQL),
