@@ -139,27 +139,49 @@ def stream_window_averages(
 class AnomalySink:
     """Per-car jump anomalies over finalized windows, with each car's last window kept across batches.
 
-    State lives in ``state/v=<batch id>``: one row per car with its last
-    emitted window. Batch N reads version N - 1, computes the lags of its new
-    windows (the previous window may come from that state), writes its
-    anomalies to ``out/batch=N`` and then version N. A retried batch reads the
-    same version and rewrites the same folders, so its result is the same and
-    each anomaly is written once.
+    State under ``state``: ``delta/batch=<N>`` holds the last window of each
+    car that had windows in batch N, and every ``compact_every`` batches
+    ``snapshot/v=<N>`` holds the last window of every car seen so far. Batch N
+    looks up the previous windows of its own cars in the latest snapshot plus
+    the deltas after it, computes lags and anomalies, writes them to
+    ``out/batch=N`` and then its own delta (or snapshot). A retried batch reads
+    the same state and replaces the same folders, so its result is the same
+    and each anomaly is written once. Per batch, the work grows with the
+    batch and the deltas, not with the whole fleet, except at a snapshot.
     """
 
     out: str
     state: str
     topic: Topic | None = None
     limits: JumpLimits = DEFAULT_JUMPS
+    compact_every: int = 20
 
-    def _previous_state(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        # Every batch writes its version, so this normally finds batch_id - 1 at once.
-        for version in range(batch_id - 1, -1, -1):
-            try:
-                return spark.read.parquet(f"{self.state}/v={version}")
-            except AnalysisException:
-                continue
-        return None
+    def _read(self, spark: SparkSession, path: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException:
+            return None
+
+    def _known(self, spark: SparkSession, batch_id: int, cols: list[str]) -> DataFrame | None:
+        """Last window per car as of the end of batch ``batch_id - 1``."""
+        if batch_id == 0:
+            return None
+        last = batch_id - 1
+        base = (last // self.compact_every) * self.compact_every
+        parts = [self._read(spark, f"{self.state}/snapshot/v={base}")]
+        parts += [self._read(spark, f"{self.state}/delta/batch={b}") for b in range(base + 1, batch_id)]
+        parts = [p.select(*cols) for p in parts if p is not None]
+        if not parts:
+            return None
+        known = parts[0]
+        for p in parts[1:]:
+            known = known.unionByName(p)
+        return known
+
+    @staticmethod
+    def _last_per_car(rows: DataFrame, cols: list[str]) -> DataFrame:
+        last = rows.groupBy("car_id").agg(F.max_by(F.struct(*cols[1:]), "window_start").alias("_w"))
+        return last.select("car_id", "_w.*")
 
     def __call__(self, windows: DataFrame, batch_id: int) -> None:
         spark = windows.sparkSession
@@ -167,16 +189,20 @@ class AnomalySink:
         # This batch's finalized windows are read several times below: compute them once.
         new = windows.select(*cols).persist()
         try:
-            prev = self._previous_state(spark, batch_id)
+            known = self._known(spark, batch_id, cols)
             both = new.withColumn("_new", F.lit(True))
-            if prev is not None:
-                both = both.unionByName(prev.select(*cols).withColumn("_new", F.lit(False)))
-            lagged = lagged_averages(both, "car")
-            found = anomalies(lagged.where("_new"), self.limits).drop("_new")
+            if known is not None:
+                cars = new.select("car_id").distinct()
+                mine = known.join(cars, known["car_id"].eqNullSafe(cars["car_id"]), "left_semi")
+                both = both.unionByName(mine.withColumn("_new", F.lit(False)))
+            found = anomalies(lagged_averages(both, "car").where("_new"), self.limits).drop("_new")
             _write_batch(found, self.out, batch_id)
             _publish_batch(found, window_key("car_id", "window_start"), self.topic, batch_id)
-            last = both.groupBy("car_id").agg(F.max_by(F.struct(*cols[1:]), "window_start").alias("_w"))
-            last.select("car_id", "_w.*").write.mode("overwrite").parquet(f"{self.state}/v={batch_id}")
+            if batch_id % self.compact_every == 0:
+                everything = new if known is None else new.unionByName(known)
+                self._last_per_car(everything, cols).write.mode("overwrite").parquet(f"{self.state}/snapshot/v={batch_id}")
+            else:
+                self._last_per_car(new, cols).write.mode("overwrite").parquet(f"{self.state}/delta/batch={batch_id}")
         finally:
             new.unpersist()
 

@@ -78,7 +78,7 @@ def test_stream_windows_and_anomalies_equal_batch_on_in_order_input(spark, tmp_p
             values.append(enriched_value(car, i * 3 + car, sp, 800 + 900 * (i % 3), 1 + i % 6))
     values.sort(key=lambda v: v["event_time"])
     src = str(tmp_path / "topic")
-    append_files(spark, src, [values[:5], values[5:9], values[9:]])
+    append_files(spark, src, [values[:3], values[3:5], values[5:7], values[7:9], values[9:]])
     topic = Topic("t", folder=src)
 
     batch = decode_values(read_topic(spark, topic), ENRICHED_SCHEMA)
@@ -95,7 +95,8 @@ def test_stream_windows_and_anomalies_equal_batch_on_in_order_input(spark, tmp_p
     )
     assert rows_of(read_written(spark, windows_out)) == want_windows
 
-    sink = sq.AnomalySink(str(tmp_path / "anomalies"), str(tmp_path / "state"))
+    # A snapshot every second batch exercises both the snapshot and the delta lookups.
+    sink = sq.AnomalySink(str(tmp_path / "anomalies"), str(tmp_path / "state"), compact_every=2)
     run_available(
         sq.anomaly_writer(
             sq.stream_window_averages(sq.decoded_enriched_stream(spark, topic, files_per_batch=1)),
