@@ -14,7 +14,7 @@ from fleetpulse.schemas import CAR_COLORS_SCHEMA, CAR_MODELS_SCHEMA, READING_FIE
 # Rows a model or color dimension may hold; both are small fixed lists.
 DIMENSION_ROWS = 10_000
 
-# The seven models and seven colors of the original fleet, as (model_id, car_brand, car_model)
+# The standard seven models and seven colors, as (model_id, car_brand, car_model)
 # and (color_id, color_name). Model names are text, so "3" and "6" are strings.
 STANDARD_MODELS = [
     (1, "Mazda", "3"),

@@ -23,7 +23,7 @@ DEFAULT_START = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 
 def _scaled(u, scale: float, shift: float = 0.0):
-    # (0.9u + 0.1) * scale + shift: the original draw keeps values off the bottom tenth of the range.
+    # (0.9u + 0.1) * scale + shift: draws stay off the bottom tenth of the range.
     return (F.lit(0.9) * u + F.lit(0.1)) * F.lit(float(scale)) + F.lit(float(shift))
 
 

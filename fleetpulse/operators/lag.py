@@ -2,7 +2,7 @@
 
 A plain ``lag() OVER (PARTITION BY car_id ORDER BY window_start)`` sorts each
 car's windows in a single task, so a hot car becomes one huge task; without a
-partition, as the original job did, every row goes to one task. Here the lag is
+partition (the legacy global order), every row goes to one task. Here the lag is
 computed in two levels:
 
 1. Rows are split into time buckets per car (``bucket_seconds``), and the lag

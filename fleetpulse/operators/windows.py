@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.operators.lag import DEFAULT_BUCKET_SECONDS, lag_values
 from fleetpulse.schemas import AVERAGE_FIELDS, LAG_FIELDS
 
-# The original detector's sliding windows: 10 seconds long, one starting every second.
+# The detector's sliding windows: 10 seconds long, one starting every second.
 WINDOW_SIZE = "10 seconds"
 WINDOW_SLIDE = "1 second"
 TRAILING_SECONDS = 10
@@ -56,15 +56,13 @@ def window_averages(
     per_reading = -(-size_us // slide_us)
     micros = F.unix_micros("event_time")
     last_start = micros - F.pmod(micros, F.lit(slide_us))
+    starts = (
+        F.explode(F.sequence(last_start - F.lit((per_reading - 1) * slide_us), last_start, F.lit(slide_us)))
+        if per_reading > 1
+        else last_start
+    )
     expanded = readings.where(F.col("event_time").isNotNull()).select(
-        "car_id",
-        "gear",
-        "speed",
-        "rpm",
-        micros.alias("_micros"),
-        F.explode(
-            F.sequence(last_start - F.lit((per_reading - 1) * slide_us), last_start, F.lit(slide_us))
-        ).alias("_start"),
+        "car_id", "gear", "speed", "rpm", micros.alias("_micros"), starts.alias("_start")
     )
     if size_us % slide_us:
         expanded = expanded.where(F.col("_start") + F.lit(size_us) > F.col("_micros"))
@@ -121,7 +119,7 @@ def lagged_averages(
 
     ``scope="car"``: the same car's previous existing window (NULL lags for a
     car's first window). ``scope="global"``: the window just before in one
-    car-then-time order over all cars, as the original detector computed it.
+    car-then-time order over all cars, as the legacy detector compared them.
     """
     return lag_values(windows, "car_id", "window_start", AVERAGE_FIELDS, LAG_FIELDS, scope, bucket_seconds)
 

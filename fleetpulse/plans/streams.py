@@ -245,7 +245,7 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_anomalies_per_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The original per-batch detector: alerts and global-lag anomalies within each micro-batch."""
+    """The legacy per-batch detector: alerts and global-lag anomalies within each micro-batch."""
     inputs.start(spark)
     enriched = _replay(spark, inputs.enriched_messages(spark, folder), ENRICHED_TOPIC)
     sink = sq.PerBatchSink(

@@ -100,7 +100,7 @@ ANOMALIES_SQL = anomalies_sql(SLIDING_AVERAGES_SQL, "car")
 
 
 def anomalies_global_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Jump anomalies against the previous window in one global order, as originally computed."""
+    """Jump anomalies against the previous window in one global car-then-time order (legacy comparison)."""
     inputs.start(spark)
     return output(_anomalies(spark, folder, "global"))
 

@@ -77,7 +77,7 @@ WINDOW_AVERAGE_FIELDS = ("car_id", "window_start", "window_end", "avg_gear", "av
 LAG_FIELDS = ("lag_avg_gear", "lag_avg_speed", "lag_avg_rpm")
 AVERAGE_FIELDS = ("avg_gear", "avg_speed", "avg_rpm")
 
-# Topic names of the original deployment.
+# Default topic names: raw readings, enriched readings, alerts, anomalies.
 READINGS_TOPIC = "sensors-sample"
 ENRICHED_TOPIC = "samples-enriched"
 ALERT_TOPIC = "alert-data"

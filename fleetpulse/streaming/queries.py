@@ -214,11 +214,11 @@ def anomaly_writer(windows: DataFrame, sink: AnomalySink, checkpoint: str) -> Da
 
 @dataclass
 class PerBatchSink:
-    """The original detector's per-batch behavior: windows and lags restart in each micro-batch.
+    """The legacy detector's per-batch behavior: windows and lags restart in each micro-batch.
 
     Nothing is kept between batches, so results depend on batch boundaries.
     ``lag_scope="global"`` compares a car's first window with the previous
-    car's last, as the original did; ``"car"`` keeps lags within a car.
+    car's last, as the legacy detector did; ``"car"`` keeps lags within a car.
     """
 
     alerts_path: str
