@@ -98,8 +98,8 @@ def lag_values(
     keyed = (
         rows.withColumn(_NULL_RANK, F.when(F.col(key).isNull(), F.lit(0)).otherwise(F.lit(1)))
         .withColumn(_KEY, F.coalesce(F.col(key), F.lit(0).cast(rows.schema[key].dataType)))
-        # Non-nullable keys: the join below then infers no filters that would
-        # change the summary branch and stop it from reusing the window's shuffle.
+        # Non-nullable keys: no inferred null filters, so both branches below
+        # keep identical plans and share the window's shuffle.
         .withColumn(_BUCKET, F.coalesce(F.floor(F.unix_seconds(F.col(order)) / F.lit(bucket_seconds)), F.lit(0).cast("long")))
     )
     group = [_NULL_RANK, _KEY, _BUCKET]
