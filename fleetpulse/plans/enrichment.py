@@ -16,10 +16,10 @@ from fleetpulse.plans.inputs import (
     READING_COLUMNS_SQL,
     output,
 )
-from fleetpulse.plans.publish import materialize, publish_rows, run_topic
+from fleetpulse.plans.publish import publish_and_keep, run_topic
 from fleetpulse.schemas import ALERT_TOPIC, ENRICHED_TOPIC, READING_SCHEMA
 from fleetpulse.session import fresh_folder
-from fleetpulse.sources.tables import write_table
+from fleetpulse.sources.tables import read_written, write_table
 from fleetpulse.sources.topics import read_topic, write_topic
 
 
@@ -99,8 +99,7 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Decode raw readings, join fleet, models and colors, publish to the enriched topic."""
     inputs.start(spark)
-    enriched = materialize(_enriched(spark, folder))
-    publish_rows(enriched, "event_id", run_topic(spark, ENRICHED_TOPIC))
+    enriched = publish_and_keep(_enriched(spark, folder), "event_id", run_topic(spark, ENRICHED_TOPIC))
     return output(enriched)
 
 
@@ -120,10 +119,8 @@ JOIN car_models m ON f.car_model = m.model_id
 def readings_to_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Enrichment then threshold alerts, end to end; publishes both results."""
     inputs.start(spark)
-    enriched = materialize(_enriched(spark, folder))
-    publish_rows(enriched, "event_id", run_topic(spark, ENRICHED_TOPIC))
-    alerts = materialize(threshold_alerts(enriched))
-    publish_rows(alerts, "event_id", run_topic(spark, ALERT_TOPIC))
+    enriched = publish_and_keep(_enriched(spark, folder), "event_id", run_topic(spark, ENRICHED_TOPIC))
+    alerts = publish_and_keep(threshold_alerts(enriched), "event_id", run_topic(spark, ALERT_TOPIC))
     return output(alerts)
 
 
@@ -135,9 +132,9 @@ SELECT * FROM ({ENRICH_READINGS_SQL}) WHERE speed > 120 OR gear <> expected_gear
 def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Raw messages that enrichment cannot use, each with the first failing reason; written to a table."""
     inputs.start(spark)
-    held = materialize(quarantine(inputs.reading_messages(spark, folder), inputs.cars(spark, folder)))
-    write_table(held, fresh_folder(spark, "quarantine"))
-    return held
+    destination = fresh_folder(spark, "quarantine")
+    write_table(quarantine(inputs.reading_messages(spark, folder), inputs.cars(spark, folder)), destination)
+    return read_written(spark, destination)
 
 
 _CLASSIFIED_SQL = f"""

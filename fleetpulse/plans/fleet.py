@@ -10,7 +10,7 @@ from fleetpulse.operators.alerts import threshold_alerts
 from fleetpulse.operators.enrich import enrich
 from fleetpulse.plans import inputs
 from fleetpulse.plans.inputs import DECODED_READINGS_SQL, output
-from fleetpulse.plans.publish import materialize, publish_rows, run_topic
+from fleetpulse.plans.publish import publish_and_keep, run_topic
 from fleetpulse.schemas import READINGS_TOPIC
 from fleetpulse.session import fresh_folder
 from fleetpulse.sources.tables import read_written, write_table
@@ -144,9 +144,8 @@ def generate_readings(
 ) -> DataFrame:
     """One reproducible reading per fleet car per tick, published to the readings topic."""
     inputs.start(spark)
-    readings = materialize(gen.generate_readings(inputs.cars(spark, folder), ticks, gen.DEFAULT_START, seed))
-    publish_rows(readings, "event_id", run_topic(spark, READINGS_TOPIC))
-    return output(readings)
+    readings = gen.generate_readings(inputs.cars(spark, folder), ticks, gen.DEFAULT_START, seed)
+    return output(publish_and_keep(readings, "event_id", run_topic(spark, READINGS_TOPIC)))
 
 
 def generate_readings_sql(cars_sql: str, ticks: int = gen.DEFAULT_TICKS, start_seconds: int = int(gen.DEFAULT_START.timestamp())) -> str:

@@ -10,7 +10,7 @@ from fleetpulse.operators.enrich import enrich
 from fleetpulse.plans import inputs
 from fleetpulse.plans.enrichment import ENRICH_READINGS_SQL
 from fleetpulse.plans.inputs import DECODED_ENRICHED_SQL, output
-from fleetpulse.plans.publish import materialize, publish_rows, run_topic
+from fleetpulse.plans.publish import publish_and_keep, run_topic
 from fleetpulse.functions.columns import window_key
 from fleetpulse.schemas import ANOMALY_TOPIC, ENRICHED_TOPIC
 
@@ -91,8 +91,7 @@ LAGGED_AVERAGES_GLOBAL_SQL = lagged_sql(SLIDING_AVERAGES_SQL, "global")
 def anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Windows whose averages jump over the same car's previous window; published keyed by car and window."""
     inputs.start(spark)
-    found = materialize(_anomalies(spark, folder, "car"))
-    publish_rows(found, window_key("car_id", "window_start"), run_topic(spark, ANOMALY_TOPIC))
+    found = publish_and_keep(_anomalies(spark, folder, "car"), window_key("car_id", "window_start"), run_topic(spark, ANOMALY_TOPIC))
     return output(found)
 
 
@@ -187,17 +186,21 @@ ORDER BY anomalies DESC, car_id LIMIT 10
 def readings_to_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Enrichment, sliding averages, per-car lags and jump rules end to end; publishes both results."""
     inputs.start(spark)
-    enriched = materialize(
+    enriched = publish_and_keep(
         enrich(
             inputs.decoded_readings(spark, folder),
             inputs.cars(spark, folder),
             inputs.models(spark, folder),
             inputs.colors(spark, folder),
-        )
+        ),
+        "event_id",
+        run_topic(spark, ENRICHED_TOPIC),
+    )
+    found = publish_and_keep(
+        jumps.anomalies(win.lagged_averages(win.sliding_averages(enriched), "car")),
+        window_key("car_id", "window_start"),
+        run_topic(spark, ANOMALY_TOPIC),
     )
-    publish_rows(enriched, "event_id", run_topic(spark, ENRICHED_TOPIC))
-    found = materialize(jumps.anomalies(win.lagged_averages(win.sliding_averages(enriched), "car")))
-    publish_rows(found, window_key("car_id", "window_start"), run_topic(spark, ANOMALY_TOPIC))
     return output(found)
 
 

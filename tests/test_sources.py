@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from fleetpulse.functions.json import decode_values
 from fleetpulse.operators.dimensions import literal_table, standard_colors, standard_models
 from fleetpulse.plans.fleet import publish_dimension
+from fleetpulse.plans.publish import publish_and_keep
+from fleetpulse.schemas import READING_SCHEMA
 from fleetpulse.sources.console import console_stream_writer, preview
-from fleetpulse.sources.topics import Topic, read_topic_stream, write_topic
+from fleetpulse.sources.topics import Topic, read_topic, read_topic_stream, write_topic
 from fleetpulse.streaming.control import run_available
 
-from helpers import rows_of
+from helpers import at, rows_of
 
 
 def test_publishing_twice_replaces_the_table(spark, tmp_path):
@@ -38,3 +41,17 @@ def test_console_stream_sink_runs(spark, tmp_path):
     writer = console_stream_writer(read_topic_stream(spark, topic).selectExpr("CAST(key AS STRING) AS key"))
     query = run_available(writer.option("checkpointLocation", str(tmp_path / "cp")))
     assert query.lastProgress["numInputRows"] == 1
+
+
+def test_publish_and_keep_writes_rows_and_messages_once(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [("a", at(1.5), 1, 10, 100, 1), (None, None, None, None, None, None)],
+        "event_id string, event_time timestamp, car_id long, speed int, rpm int, gear int",
+    )
+    topic = Topic("readings", folder=str(tmp_path / "readings"))
+    kept = publish_and_keep(rows, "event_id", topic)
+    assert rows_of(kept) == rows_of(rows)
+    messages = read_topic(spark, topic)
+    assert messages.columns == ["key", "value", "topic", "partition", "offset", "timestamp"]
+    assert rows_of(decode_values(messages, READING_SCHEMA)) == rows_of(rows)
+    assert sorted(r.key for r in messages.selectExpr("CAST(key AS STRING) AS key").collect() if r.key) == ["a"]
