@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import event_id_of, expected_gear
 from fleetpulse.functions.json import decode_values, encode_rows
+from fleetpulse.plans import inputs
 from fleetpulse.schemas import ENRICHED_SCHEMA, READING_SCHEMA
 
 from helpers import at, iso, messages
@@ -99,3 +100,27 @@ def test_encode_decode_round_trip_cuts_to_milliseconds(spark):
     assert row.event_time == at(1.123).replace(tzinfo=None)
     assert iso(1.123) in encode_rows(df, "event_id").first().value
     assert back.where(F.col("car_id") == 1).count() == 1
+
+
+def test_strict_decoding_nulls_every_mistyped_field(spark):
+    values = [
+        {**GOOD, "event_id": 5},  # a number where text is expected
+        {**GOOD, "event_id": {"a": 1}},
+        {**GOOD, "event_time": 12345},  # a number where a time is expected
+        {**GOOD, "speed": True},
+        {**GOOD, "speed": 3000000000},  # out of the int range
+        {**GOOD, "speed": 1e2},
+    ]
+    df = decode_values(messages(spark, values), READING_SCHEMA, strict=True)
+    rows = [r.asDict() for r in df.collect()]
+    assert rows[0]["event_id"] is None and rows[1]["event_id"] is None
+    assert rows[2]["event_time"] is None
+    assert [r["speed"] for r in rows[3:]] == [None, None, None]
+    assert all(r["rpm"] == 1514 and r["car_id"] == 7 for r in rows)
+
+
+def test_strict_and_default_decoding_agree_on_the_topic(spark, odd):
+    raw = inputs.reading_messages(spark, odd)
+    lenient = decode_values(raw, READING_SCHEMA)
+    strict = decode_values(raw, READING_SCHEMA, strict=True)
+    assert lenient.exceptAll(strict).count() == 0 and strict.exceptAll(lenient).count() == 0
