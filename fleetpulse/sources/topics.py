@@ -69,7 +69,8 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     """All messages of a topic, from the earliest offset, as a batch."""
     if topic.is_kafka:
         return _kafka_reader(spark.read, topic).option("endingOffsets", "latest").load()
-    return _folder_reader(spark.read, topic).load(topic.folder)
+    # Per-batch appends sit in sub-folders; only the message columns are returned.
+    return _folder_reader(spark.read, topic).load(topic.folder).select(*MESSAGE_SCHEMA.fieldNames())
 
 
 def read_topic_stream(spark: SparkSession, topic: Topic, files_per_batch: int | None = None) -> DataFrame:
@@ -82,10 +83,10 @@ def read_topic_stream(spark: SparkSession, topic: Topic, files_per_batch: int |
     reader = _folder_reader(spark.readStream, topic)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(topic.folder)
+    return reader.load(topic.folder).select(*MESSAGE_SCHEMA.fieldNames())
 
 
-def _as_message_rows(messages: DataFrame, topic: Topic) -> DataFrame:
+def as_message_rows(messages: DataFrame, topic: Topic) -> DataFrame:
     """Shape ``(key, value)`` rows as topic messages (binary key and value)."""
     return messages.select(
         F.col("key").cast("binary").alias("key"),
@@ -108,7 +109,7 @@ def write_topic(messages: DataFrame, topic: Topic) -> None:
             .save()
         )
     else:
-        _as_message_rows(messages, topic).write.mode("append").parquet(topic.folder)
+        as_message_rows(messages, topic).write.mode("append").parquet(topic.folder)
 
 
 def topic_stream_writer(messages: DataFrame, topic: Topic, checkpoint: str) -> DataStreamWriter:
@@ -123,7 +124,7 @@ def topic_stream_writer(messages: DataFrame, topic: Topic, checkpoint: str) -> D
             .outputMode("append")
         )
     return (
-        _as_message_rows(messages, topic)
+        as_message_rows(messages, topic)
         .writeStream.format("parquet")
         .option("path", topic.folder)
         .option("checkpointLocation", checkpoint)

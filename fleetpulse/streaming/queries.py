@@ -23,7 +23,7 @@ from fleetpulse.operators.enrich import enrich
 from fleetpulse.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, lagged_averages, sliding_averages
 from fleetpulse.operators.windows import stream_window_averages as _windows_of_stream
 from fleetpulse.schemas import AVERAGE_FIELDS, ENRICHED_FIELDS, ENRICHED_SCHEMA, READING_SCHEMA
-from fleetpulse.sources.topics import Topic, read_topic_stream, topic_stream_writer, write_topic
+from fleetpulse.sources.topics import Topic, as_message_rows, read_topic_stream, topic_stream_writer, write_topic
 
 # Watermark delay: a window is final once event time has passed its end by this much.
 WATERMARK_DELAY = "10 seconds"
@@ -41,11 +41,7 @@ def _publish_batch(rows: DataFrame, key, topic: Topic | None, batch_id: int) ->
     if topic.is_kafka:
         write_topic(messages, topic)  # Kafka's batch sink is at-least-once.
     else:
-        _write_batch(
-            messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"), F.lit(topic.name).alias("topic")),
-            topic.folder,
-            batch_id,
-        )
+        _write_batch(as_message_rows(messages, topic), topic.folder, batch_id)
 
 
 # --- stateless: enrichment and alerts -------------------------------------------------
