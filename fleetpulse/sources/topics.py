@@ -40,8 +40,14 @@ class Topic:
 
 
 def dump_topic(folder: str, table: str, name: str) -> Topic:
-    """A topic dump stored as the single Parquet table ``<folder>/<table>.parquet``."""
-    return Topic(name=name, folder=folder, glob=f"{table}.parquet")
+    """A topic dump stored as the Parquet table ``<folder>/<table>.parquet``.
+
+    The table may be one file or a folder of files. A file stream needs a
+    folder or a glob, so the path is given as a glob matching just that table
+    (its last character written as a one-character class).
+    """
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    return Topic(name=name, folder=f"{path[:-1]}[{path[-1]}]")
 
 
 def _kafka_reader(reader, topic: Topic):
