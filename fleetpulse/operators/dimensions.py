@@ -36,19 +36,19 @@ STANDARD_COLORS = [
 ]
 
 
+def typed_table(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType) -> DataFrame:
+    """A table from literal rows with a declared schema (possibly empty)."""
+    return spark.createDataFrame(list(rows), schema)
+
+
 def standard_models(spark: SparkSession) -> DataFrame:
     """The seven-model dimension as a typed table."""
-    return spark.createDataFrame(STANDARD_MODELS, CAR_MODELS_SCHEMA)
+    return typed_table(spark, STANDARD_MODELS, CAR_MODELS_SCHEMA)
 
 
 def standard_colors(spark: SparkSession) -> DataFrame:
     """The seven-color dimension as a typed table."""
-    return spark.createDataFrame(STANDARD_COLORS, CAR_COLORS_SCHEMA)
-
-
-def typed_table(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType) -> DataFrame:
-    """A table from literal rows with a declared schema (possibly empty)."""
-    return spark.createDataFrame(list(rows), schema)
+    return typed_table(spark, STANDARD_COLORS, CAR_COLORS_SCHEMA)
 
 
 def literal_table(spark: SparkSession, values: Sequence, column: str) -> DataFrame:

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 
 def run_available(writer: DataStreamWriter) -> StreamingQuery:
@@ -19,7 +17,7 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
 
 
 def run_batches(writer: DataStreamWriter, batches: int, timeout_s: float = 600.0) -> StreamingQuery:
-    """Run until ``batches`` micro-batches have completed, then stop the query.
+    """Run until ``batches`` micro-batches have completed (or the input runs out), then stop.
 
     A batch still running when the query stops is redone on restart from the
     checkpoint; the sinks of this package are idempotent per batch, so nothing
@@ -28,25 +26,18 @@ def run_batches(writer: DataStreamWriter, batches: int, timeout_s: float = 600.0
     query = writer.trigger(processingTime="0 seconds").start()
     deadline = time.monotonic() + timeout_s
     try:
-        while time.monotonic() < deadline:
+        while True:
             if query.exception() is not None:
                 raise query.exception()
-            done = [p for p in query.recentProgress if p.get("batchId") is not None]
-            if len({p["batchId"] for p in done}) >= batches:
+            done = {p["batchId"] for p in query.recentProgress if p.get("batchId") is not None}
+            if len(done) >= batches or not query.isActive:
                 break
-            if not query.isActive:
+            status = query.status
+            if done and not status["isDataAvailable"] and not status["isTriggerActive"]:
                 break
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"fewer than {batches} batches completed in {timeout_s} s")
             time.sleep(0.2)
-        else:
-            raise TimeoutError(f"fewer than {batches} batches completed in {timeout_s} s")
     finally:
         query.stop()
     return query
-
-
-def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows written by a per-batch sink under ``path`` (``batch=<id>`` folders); empty if none yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)

@@ -80,16 +80,6 @@ def enrich_writer(enriched: DataFrame, out: Topic, checkpoint: str) -> DataStrea
     return topic_stream_writer(encode_rows(enriched, "event_id"), out, checkpoint)
 
 
-def enriched_rows_writer(enriched: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Write enriched readings as rows to a Parquet folder (exactly-once file sink)."""
-    return (
-        enriched.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-
-
 def decoded_enriched_stream(spark: SparkSession, enriched_topic: Topic, files_per_batch: int | None = None) -> DataFrame:
     return decode_values(read_topic_stream(spark, enriched_topic, files_per_batch), ENRICHED_SCHEMA)
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from fleetpulse.functions.json import decode_values
-from fleetpulse.operators.dimensions import literal_table, standard_colors, standard_models
+from fleetpulse.operators.dimensions import literal_table, standard_colors, standard_models, typed_table
 from fleetpulse.plans.fleet import publish_dimension
 from fleetpulse.plans.publish import publish_and_keep
-from fleetpulse.schemas import READING_SCHEMA
+from fleetpulse.schemas import CARS_SCHEMA, READING_SCHEMA
 from fleetpulse.sources.console import console_stream_writer, preview
 from fleetpulse.sources.topics import Topic, read_topic, read_topic_stream, write_topic
 from fleetpulse.streaming.control import run_available
@@ -23,6 +23,12 @@ def test_publishing_twice_replaces_the_table(spark, tmp_path):
     assert len([p for p in (tmp_path / "car_models").iterdir() if p.name.endswith(".parquet")]) == 1
 
 
+def test_typed_table_keeps_its_schema_even_when_empty(spark):
+    empty = typed_table(spark, [], CARS_SCHEMA)
+    assert empty.count() == 0 and empty.schema == CARS_SCHEMA
+    assert standard_models(spark).count() == 7 and standard_colors(spark).count() == 7
+
+
 def test_literal_table_infers_string_and_keeps_nulls(spark):
     df = literal_table(spark, ["one", None, " two", "Crème"], "my_col")
     assert df.dtypes == [("my_col", "string")]
