@@ -52,3 +52,35 @@ def test_fleet_scan_prunes_columns_and_pushes_filters(spark, sf001):
     assert "value:binary" in message_scan
     assert "key:binary" not in message_scan and "timestamp" not in message_scan.split("ReadSchema")[1]
     assert "BroadcastHashJoin" in plan
+
+
+def test_hot_car_partition_is_split_when_the_fleet_is_shuffle_joined(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    inputs.start(spark)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = enrich(
+            inputs.decoded_readings(spark, folder),
+            inputs.cars(spark, folder),
+            inputs.models(spark, folder),
+            inputs.colors(spark, folder),
+            max_broadcast_rows=10,  # force the shuffle join a large fleet would get
+        )
+        plan = executed_plan(df)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
