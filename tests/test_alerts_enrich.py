@@ -90,6 +90,7 @@ def test_distinct_and_car_dimension(spark):
 
 
 def readings(spark):
+    # Made-up readings for the test, including a corrupted message and an unknown car.
     values = [
         {"event_id": "a", "event_time": iso(1), "car_id": 10, "speed": 61, "rpm": 1, "gear": 2},
         {"event_id": "b", "event_time": iso(2), "car_id": 11, "speed": "12", "rpm": 1, "gear": 2},

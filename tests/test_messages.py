@@ -13,6 +13,7 @@ from fleetpulse.schemas import ENRICHED_SCHEMA, READING_SCHEMA
 
 from helpers import at, iso, messages
 
+# A made-up clean reading; the tests derive defective variants from it.
 GOOD = {"event_id": "7_1704067200", "event_time": "2024-01-01T00:00:00.123Z", "car_id": 7, "speed": 63, "rpm": 1514, "gear": 2}
 
 
@@ -51,6 +52,7 @@ def test_extra_fields_are_ignored(spark):
 
 
 def test_bad_values_give_all_nulls(spark):
+    # Deliberately corrupted values, made up for the test.
     truncated = json.dumps(GOOD)[:40]
     for row in decoded(spark, [None, "", truncated, "not json", "{"]):
         assert all(v is None for v in row.values())
