@@ -90,8 +90,10 @@ def lag_values(
     group); a key's first row gets NULLs. ``scope="global"``: the previous row
     in the order of all rows by ``key`` (NULLs first) then ``order``, crossing
     from key to key; only the very first row gets NULLs. ``order`` is a
-    timestamp, non-NULL and unique within a key. "Previous" means the previous
-    row that exists, however long the gap.
+    non-NULL timestamp. "Previous" means the previous row that exists, however
+    long the gap. With ``scope="car"``, rows tied on ``order`` may see each
+    other in either order (so ties suit lags of ``order`` itself); with
+    ``scope="global"`` ``order`` must be unique within a key.
     """
     if scope not in ("car", "global"):
         raise ValueError("scope must be 'car' or 'global'")
@@ -116,7 +118,9 @@ def lag_values(
     # row of the previous non-empty bucket.
     boundary = local.where(first | F.col(_IS_LAST))
     if scope == "car":
-        across = Window.partitionBy(_NULL_RANK, _KEY).orderBy(_BUCKET, order)
+        # Within a tie, a bucket's first row sorts before its last row, so it
+        # always sees the previous bucket.
+        across = Window.partitionBy(_NULL_RANK, _KEY).orderBy(_BUCKET, order, F.col(_PREV_ORDER).isNotNull())
         fixed = boundary
         for v, o in zip(values, out_names):
             fixed = fixed.withColumn(o, F.lag(v).over(across))

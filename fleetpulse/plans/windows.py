@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import anomalies as jumps
 from fleetpulse.operators import windows as win
+from fleetpulse.operators.trips import trip_summaries
 from fleetpulse.operators.enrich import enrich
 from fleetpulse.plans import inputs
 from fleetpulse.plans.enrichment import ENRICH_READINGS_SQL
@@ -205,3 +206,25 @@ def readings_to_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 READINGS_TO_ANOMALIES_SQL = anomalies_sql(sliding_averages_sql(ENRICH_READINGS_SQL), "car")
+
+
+def car_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Per car, trips split at silences of more than a minute, with their totals and alerts."""
+    inputs.start(spark)
+    return output(trip_summaries(inputs.decoded_enriched(spark, folder)))
+
+
+CAR_TRIPS_SQL = f"""
+WITH r AS (SELECT car_id, event_time, speed,
+                  (speed > 120 OR gear <> expected_gear OR rpm > 6000) AS alert
+           FROM ({DECODED_ENRICHED_SQL}) WHERE event_time IS NOT NULL),
+f AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                       OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 60000000 THEN 1 END AS new_trip
+      FROM r WINDOW w AS (PARTITION BY car_id ORDER BY event_time)),
+s AS (SELECT *, max(CASE WHEN new_trip = 1 THEN event_time END) OVER (
+                  PARTITION BY car_id ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS trip_start
+      FROM f)
+SELECT car_id, trip_start, max(event_time) AS trip_end, CAST(count(*) AS BIGINT) AS readings,
+       avg(speed) AS avg_speed, max(speed) AS max_speed, CAST(count(*) FILTER (WHERE alert) AS BIGINT) AS alerts
+FROM s GROUP BY car_id, trip_start
+"""

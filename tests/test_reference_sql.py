@@ -54,6 +54,7 @@ CASES = [
     (windows.anomalies_per_car, windows.ANOMALIES_PER_CAR_SQL),
     (windows.top_anomalous_cars, windows.TOP_ANOMALOUS_CARS_SQL),
     (windows.readings_to_anomalies, windows.READINGS_TO_ANOMALIES_SQL),
+    (windows.car_trips, windows.CAR_TRIPS_SQL),
 ]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators import anomalies as jumps
 from fleetpulse.operators.lag import global_lag, lag_values
+from fleetpulse.operators.trips import trip_summaries
 from fleetpulse.operators.windows import lagged_averages, sliding_averages, trailing_averages, tumbling_averages
 
 from helpers import EPOCH_2024, at
@@ -150,3 +151,33 @@ def test_top_cars_rank_without_gaps(spark):
     found = spark.createDataFrame(rows, "car_id long, window_start timestamp")
     got = [tuple(r) for r in jumps.top_anomalous_cars(found, 2).collect()]
     assert got == [(1, 3, 3), (2, 5, 3)]
+
+
+def test_trips_match_brute_force_across_bucket_edges(spark):
+    rng = random.Random(5)
+    rows = []
+    for car in (1, 2, None):
+        t = 0.0
+        for _ in range(120):
+            t += rng.choice([0.0, 0.5, 1.0, 3.0, 7.5, 40.0])  # ties, short and long silences
+            rows.append((car, at(t), rng.choice([None, rng.randrange(0, 200)]), 1000, 1, 0))
+    rows.append((1, None, 5, 1000, 1, 0))  # no time: in no trip
+    df = spark.createDataFrame(rows, "car_id long, event_time timestamp, speed int, rpm int, gear int, expected_gear int")
+    got = sorted(
+        ((r.car_id or 0), r.trip_start, r.trip_end, r.readings, r.max_speed)
+        for r in trip_summaries(df, gap_seconds=5, bucket_seconds=20).collect()
+    )
+    want = []
+    for car in (1, 2, None):
+        times = sorted(((t, s) for c, t, s, *_ in rows if c == car and t is not None), key=lambda ts: ts[0])
+        trips, last = [], None
+        for t, s in times:
+            if last is None or (t - last).total_seconds() > 5:
+                trips.append([])
+            trips[-1].append((t, s))
+            last = t
+        for trip in trips:
+            speeds = [s for _, s in trip if s is not None]
+            want.append(((car or 0), trip[0][0].replace(tzinfo=None), trip[-1][0].replace(tzinfo=None), len(trip), max(speeds) if speeds else None))
+    assert got == sorted(want)
+    assert len(want) > 20
