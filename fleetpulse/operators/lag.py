@@ -54,13 +54,11 @@ def global_lag(
     partition, a table bounded by the partition count) are ordered in a single
     task to find it, and the corrected first rows are put back by a union.
     """
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) for c in order_cols]
-    ranged = (
-        df.withColumn("_gl_value", value)
-        .repartitionByRange(parts, *order)
-        .withColumn("_gl_pid", F.spark_partition_id())
+    # Without a fixed count, AQE may merge neighbouring range partitions, which keeps their order.
+    valued = df.withColumn("_gl_value", value)
+    ranged = (valued.repartitionByRange(partitions, *order) if partitions else valued.repartitionByRange(*order)).withColumn(
+        "_gl_pid", F.spark_partition_id()
     )
     in_part = Window.partitionBy("_gl_pid").orderBy(*order)
     local = (
