@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.alerts import DEFAULT_LIMITS, DrivingLimits, alert_rule
-from fleetpulse.operators.lag import DEFAULT_BUCKET_SECONDS, lag_values
+from fleetpulse.operators.lag import DEFAULT_BUCKET_SECONDS
 
 # A gap longer than this between two readings of a car starts a new trip.
 TRIP_GAP_SECONDS = 60
@@ -25,49 +25,56 @@ def trip_summaries(
     ``gap_seconds`` after the one before, starts a trip. Readings at the same
     time stay in one trip; repeated messages count each time.
 
-    No step holds one car's readings in one task: the gap test uses the
-    bucketed lag of :mod:`fleetpulse.operators.lag`; each reading's trip start
-    is the latest start at or before it within its (car, hour) bucket, or else
-    the latest start of the car's earlier buckets, taken from a table with one
-    row per (car, bucket); the per-trip totals aggregate partially before the
-    shuffle.
+    One window pass per (car, hour bucket) finds the trip starts inside each
+    bucket and, for every reading, the latest of them at or before it. Whether
+    a bucket's first reading starts a trip, and which trip the readings before
+    the bucket's first inner start belong to, depends on the car's earlier
+    buckets: a table with one row per (car, bucket) settles that, and is
+    joined back on the keys the data is already partitioned by. No step holds
+    one car's readings in one task, and the per-trip totals aggregate
+    partially before their shuffle.
     """
+    gap = F.lit(gap_seconds * 1_000_000)
+    group = ["_null_rank", "_key", "_bucket"]
     timed = readings.where(F.col("event_time").isNotNull()).select(
         "car_id",
         "event_time",
         "speed",
         alert_rule(limits).alias("_alert"),
-    )
-    lagged = lag_values(timed, "car_id", "event_time", ["event_time"], ["_prev_time"], "car", bucket_seconds)
-    micros = F.unix_micros("event_time")
-    new_trip = F.col("_prev_time").isNull() | (micros - F.unix_micros("_prev_time") > F.lit(gap_seconds * 1_000_000))
-    marked = lagged.select(
-        "car_id",
-        "event_time",
-        "speed",
-        "_alert",
-        micros.alias("_t"),
-        F.when(new_trip, micros).alias("_start"),
+        F.unix_micros("event_time").alias("_t"),
         F.when(F.col("car_id").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("_null_rank"),
         F.coalesce(F.col("car_id"), F.lit(0).cast("long")).alias("_key"),
         F.coalesce(F.floor(F.unix_seconds("event_time") / F.lit(bucket_seconds)), F.lit(0).cast("long")).alias("_bucket"),
     )
-    group = ["_null_rank", "_key", "_bucket"]
-    so_far = Window.partitionBy(*group).orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    local = marked.withColumn("_local_start", F.max("_start").over(so_far)).withColumn(
-        "_is_last", F.lead("_t").over(Window.partitionBy(*group).orderBy("_t")).isNull()
+    in_bucket = Window.partitionBy(*group).orderBy("_t")
+    so_far = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag("_t").over(in_bucket)
+    local = (
+        timed.withColumn("_prev", prev)
+        # Trip starts after the bucket's first reading; the first reading is settled below.
+        .withColumn("_inner", F.when(F.col("_prev").isNotNull() & (F.col("_t") - F.col("_prev") > gap), F.col("_t")))
+        .withColumn("_latest_inner", F.max("_inner").over(so_far))
+    )
+    across = Window.partitionBy("_null_rank", "_key").orderBy("_bucket")
+    buckets = (
+        local.groupBy(*group)
+        .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.max("_inner").alias("_last_inner"))
+        .withColumn("_prev_last", F.lag("_last").over(across))
+        .withColumn(
+            "_first_start",
+            F.when(F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap), F.col("_first")),
+        )
+        # The latest trip start up to each bucket's end; the carry is that of the buckets before.
+        .withColumn("_latest", F.coalesce("_last_inner", "_first_start"))
+        .withColumn("_carry", F.max("_latest").over(across.rowsBetween(Window.unboundedPreceding, -1)))
+        .select(*group, "_first_start", "_carry")
     )
-    # One row per (car, bucket): the latest trip start up to the bucket's end, and
-    # the latest start of the car's earlier buckets.
-    ends = local.where("_is_last").select(*group, F.col("_local_start").alias("_bucket_start"))
-    earlier = Window.partitionBy("_null_rank", "_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = ends.select(*group, F.max("_bucket_start").over(earlier).alias("_carry"))
-    assigned = local.join(carry, group).select(
+    assigned = local.join(buckets, group).select(
         "car_id",
         "event_time",
         "speed",
         "_alert",
-        F.coalesce("_local_start", "_carry").alias("_trip"),
+        F.coalesce("_latest_inner", "_first_start", "_carry").alias("_trip"),
     )
     totals = assigned.groupBy("car_id", "_trip").agg(
         F.max("event_time").alias("trip_end"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -153,8 +154,9 @@ def test_top_cars_rank_without_gaps(spark):
     assert got == [(1, 3, 3), (2, 5, 3)]
 
 
-def test_trips_match_brute_force_across_bucket_edges(spark):
-    rng = random.Random(5)
+@pytest.mark.parametrize("gap,bucket,seed", [(5, 20, 5), (3, 7, 6), (30, 10, 7), (1, 1, 8)])
+def test_trips_match_brute_force_across_bucket_edges(spark, gap, bucket, seed):
+    rng = random.Random(seed)
     rows = []
     for car in (1, 2, None):
         t = 0.0
@@ -165,14 +167,14 @@ def test_trips_match_brute_force_across_bucket_edges(spark):
     df = spark.createDataFrame(rows, "car_id long, event_time timestamp, speed int, rpm int, gear int, expected_gear int")
     got = sorted(
         ((r.car_id or 0), r.trip_start, r.trip_end, r.readings, r.max_speed)
-        for r in trip_summaries(df, gap_seconds=5, bucket_seconds=20).collect()
+        for r in trip_summaries(df, gap_seconds=gap, bucket_seconds=bucket).collect()
     )
     want = []
     for car in (1, 2, None):
         times = sorted(((t, s) for c, t, s, *_ in rows if c == car and t is not None), key=lambda ts: ts[0])
         trips, last = [], None
         for t, s in times:
-            if last is None or (t - last).total_seconds() > 5:
+            if last is None or (t - last).total_seconds() > gap:
                 trips.append([])
             trips[-1].append((t, s))
             last = t
@@ -180,4 +182,4 @@ def test_trips_match_brute_force_across_bucket_edges(spark):
             speeds = [s for _, s in trip if s is not None]
             want.append(((car or 0), trip[0][0].replace(tzinfo=None), trip[-1][0].replace(tzinfo=None), len(trip), max(speeds) if speeds else None))
     assert got == sorted(want)
-    assert len(want) > 20
+    assert len(want) > 3
