@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from fleetpulse.functions.json import decode_values
 from fleetpulse.operators.dimensions import literal_table, standard_colors, standard_models, typed_table
 from fleetpulse.plans.fleet import publish_dimension
 from fleetpulse.plans.publish import publish_and_keep
 from fleetpulse.schemas import CARS_SCHEMA, READING_SCHEMA
 from fleetpulse.sources.console import console_stream_writer, preview
-from fleetpulse.sources.topics import Topic, read_topic, read_topic_stream, write_topic
+from fleetpulse.sources.topics import Topic, read_topic, read_topic_stream, stage_dump, write_topic
 from fleetpulse.streaming.control import run_available
 
-from helpers import at, rows_of
+from helpers import at, messages, rows_of
 
 
 def test_publishing_twice_replaces_the_table(spark, tmp_path):
@@ -61,3 +63,14 @@ def test_publish_and_keep_writes_rows_and_messages_once(spark, tmp_path):
     assert messages.columns == ["key", "value", "topic", "partition", "offset", "timestamp"]
     assert rows_of(decode_values(messages, READING_SCHEMA)) == rows_of(rows)
     assert sorted(r.key for r in messages.selectExpr("CAST(key AS STRING) AS key").collect() if r.key) == ["a"]
+
+
+def test_stage_dump_appends_in_producer_time_order(spark, tmp_path):
+    dump = messages(spark, [{"n": i} for i in range(30)])  # producer time grows with n
+    topic = Topic("replay", folder=str(tmp_path / "replay"))
+    stage_dump(dump.orderBy(F.rand(3)), topic, appends=3, files_per_append=1)
+    files = sorted((p for p in (tmp_path / "replay").iterdir() if p.name.endswith(".parquet")), key=lambda p: p.stat().st_mtime_ns)
+    assert len(files) == 3
+    spans = [spark.read.parquet(str(f)).agg(F.min("timestamp"), F.max("timestamp")).first() for f in files]
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    assert rows_of(read_topic(spark, topic).select("value")) == rows_of(dump.select("value"))
