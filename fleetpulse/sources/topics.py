@@ -118,8 +118,12 @@ def write_topic(messages: DataFrame, topic: Topic) -> None:
         as_message_rows(messages, topic).write.mode("append").parquet(topic.folder)
 
 
-def topic_stream_writer(messages: DataFrame, topic: Topic, checkpoint: str) -> DataStreamWriter:
-    """A streaming writer that appends keyed messages to a topic under ``checkpoint``."""
+def topic_stream_writer(messages: DataFrame, topic: Topic, checkpoint: str, mode: str = "append") -> DataStreamWriter:
+    """A streaming writer that publishes keyed messages to a topic under ``checkpoint``.
+
+    ``mode`` is the output mode; for a stateless stream ``"update"`` emits the
+    same rows as ``"append"``. A folder topic (Parquet sink) takes ``"append"`` only.
+    """
     if topic.is_kafka:
         return (
             messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
@@ -127,8 +131,10 @@ def topic_stream_writer(messages: DataFrame, topic: Topic, checkpoint: str) -> D
             .option("kafka.bootstrap.servers", topic.servers)
             .option("topic", topic.name)
             .option("checkpointLocation", checkpoint)
-            .outputMode("append")
+            .outputMode(mode)
         )
+    if mode != "append":
+        raise ValueError("a folder topic accepts append mode only")
     return (
         as_message_rows(messages, topic)
         .writeStream.format("parquet")

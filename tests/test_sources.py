@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.json import decode_values
@@ -10,7 +11,7 @@ from fleetpulse.plans.fleet import publish_dimension
 from fleetpulse.plans.publish import publish_and_keep
 from fleetpulse.schemas import CARS_SCHEMA, READING_SCHEMA
 from fleetpulse.sources.console import console_stream_writer, preview
-from fleetpulse.sources.topics import Topic, read_topic, read_topic_stream, stage_dump, write_topic
+from fleetpulse.sources.topics import Topic, read_topic, read_topic_stream, stage_dump, topic_stream_writer, write_topic
 from fleetpulse.streaming.control import run_available
 
 from helpers import at, messages, rows_of
@@ -74,3 +75,11 @@ def test_stage_dump_appends_in_producer_time_order(spark, tmp_path):
     spans = [spark.read.parquet(str(f)).agg(F.min("timestamp"), F.max("timestamp")).first() for f in files]
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
     assert rows_of(read_topic(spark, topic).select("value")) == rows_of(dump.select("value"))
+
+
+def test_folder_topic_stream_sink_takes_append_only(spark, tmp_path):
+    source = Topic("in", folder=str(tmp_path / "in"))
+    write_topic(spark.createDataFrame([("k", "{}")], "key string, value string"), source)
+    stream = read_topic_stream(spark, source).select("key", "value")
+    with pytest.raises(ValueError):
+        topic_stream_writer(stream, Topic("out", folder=str(tmp_path / "out")), str(tmp_path / "cp"), mode="update")
