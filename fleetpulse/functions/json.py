@@ -19,35 +19,31 @@ DECODE_OPTIONS = {"timeZone": "UTC"}
 _WHOLE_NUMBERS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def decode_values(
-    messages: DataFrame,
-    schema: T.StructType,
-    keep: Sequence[str] = (),
-    value_col: str = "value",
-    strict: bool = False,
-) -> DataFrame:
+def decode_values(messages: DataFrame, schema: T.StructType, keep: Sequence[str] = (), value_col: str = "value") -> DataFrame:
     """Parse each message value as UTF-8 JSON with a fixed schema.
 
     A missing, null or mistyped field is NULL on its own ("12" or 12.5 for an
-    integer); names match case-sensitively and extra fields are ignored. A
-    NULL, empty or malformed value gives NULL in every field. ``keep`` names
-    message columns (such as ``partition`` and ``offset``) carried next to the
-    decoded fields.
-
-    The default parser is Spark's ``from_json``, the fastest. It is lenient in
-    two rare cases: a number or object in a text field is kept as its JSON
-    text, and a number in a time field is read as epoch seconds.
-    ``strict=True`` parses into a VARIANT instead and checks every field's JSON
-    type, so those cases give NULL too, at about 1.7 times the parsing cost.
-    Both parsers ignore text after the closing brace of the object.
+    integer, 5 for a text or a time); names match case-sensitively and extra fields
+    are ignored. A NULL, empty or malformed value, or one with anything
+    after the object, gives NULL in every field. ``keep`` names message columns
+    (such as ``partition`` and ``offset``) carried next to the decoded fields.
+
+    Spark's ``from_json`` turns a number in a text or time field into a value.
+    Messages that may hold one are rare and found by a pattern; those alone are
+    parsed into a VARIANT, which knows the type of every field, at a higher cost.
     """
-    if strict:
-        return _decode_strict(messages, schema, keep, value_col)
-    parsed = F.from_json(F.col(value_col).cast("string"), schema, DECODE_OPTIONS).alias("_m")
-    return messages.select(*keep, parsed).select(*keep, *[F.col(f"_m.{f.name}").alias(f.name) for f in schema.fields])
-
-
-def _strict_field(item: Column, data_type: T.DataType) -> Column:
+    text = F.col(value_col).cast("string")
+    # As the only element of an array, an object followed by anything is malformed or not alone.
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    parsed = F.from_json(listed, T.ArrayType(schema), DECODE_OPTIONS)
+    quick = F.when(F.size(parsed) == 1, parsed[0])
+    quoted = [f.name for f in schema.fields if isinstance(f.dataType, (T.StringType, T.TimestampType))]
+    unquoted = rf'\\|"({"|".join(quoted)})"\s*:\s*[^"\sn]' if quoted else "^$"
+    row = F.when(text.rlike(unquoted), _typed_row(F.try_parse_json(listed), schema)).otherwise(quick)
+    return messages.select(*keep, row.alias("_m")).select(*keep, *[F.col(f"_m.{f.name}").alias(f.name) for f in schema.fields])
+
+
+def _typed_field(item: Column, data_type: T.DataType) -> Column:
     kind = F.schema_of_variant(item)
     if isinstance(data_type, T.StringType):
         return F.when(kind == "STRING", F.variant_get(item, "$", "string"))
@@ -58,17 +54,14 @@ def _strict_field(item: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.DoubleType):
         return F.when(~kind.isin("STRING", "BOOLEAN", "VOID") & ~kind.startswith("OBJECT") & ~kind.startswith("ARRAY"),
                       F.try_variant_get(item, "$", "double"))
-    raise TypeError(f"strict decoding does not support {data_type.simpleString()}")
+    raise TypeError(f"cannot decode {data_type.simpleString()}")
 
 
-def _decode_strict(messages: DataFrame, schema: T.StructType, keep: Sequence[str], value_col: str) -> DataFrame:
-    parsed = messages.select(*keep, F.try_parse_json(F.col(value_col).cast("string")).alias("_v"))
-    is_object = F.schema_of_variant("_v").startswith("OBJECT")
-    fields = [
-        F.when(is_object, _strict_field(F.variant_get("_v", f"$.{f.name}", "variant"), f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
-    return parsed.select(*keep, *fields)
+def _typed_row(listed: Column, schema: T.StructType) -> Column:
+    item = F.variant_get(listed, "$[0]", "variant")
+    alone = F.schema_of_variant(item).startswith("OBJECT") & F.variant_get(listed, "$[1]", "variant").isNull()
+    fields = [_typed_field(F.variant_get(item, f"$.{f.name}", "variant"), f.dataType).alias(f.name) for f in schema.fields]
+    return F.when(alone, F.struct(*fields))
 
 
 def json_value(columns: Iterable[str]) -> Column:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpulse.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most, join_small
+from fleetpulse.operators.joins import DEFAULT_BROADCAST_ROWS, join_small
 from fleetpulse.schemas import CAR_COLORS_SCHEMA, CAR_MODELS_SCHEMA, READING_FIELDS
 
-# Rows a model or color dimension may hold; both are small fixed lists.
+# Rows up to which a model or color dimension is broadcast; both usually are small fixed lists.
 DIMENSION_ROWS = 10_000
 
 # The standard seven models and seven colors, as (model_id, car_brand, car_model)
@@ -56,13 +56,6 @@ def literal_table(spark: SparkSession, values: Sequence, column: str) -> DataFra
     return spark.createDataFrame([(v,) for v in values], [column])
 
 
-def bounded_values(df: DataFrame, column: str, max_rows: int = DIMENSION_ROWS) -> list:
-    """The values of one column of a table proven to hold at most ``max_rows`` rows."""
-    if not has_at_most(df, max_rows):
-        raise ValueError(f"table has more than {max_rows} rows; refusing to bring it to the driver")
-    return [row[0] for row in df.select(column).collect()]
-
-
 def distinct_cars(cars: DataFrame) -> DataFrame:
     """Fleet rows without whole-row repeats; NULLs equal NULLs. A car_id may stay on two rows."""
     return cars.select("car_id", "driver_id", "car_model", "color_id").dropDuplicates()

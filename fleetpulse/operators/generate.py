@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import uniform_draw
 from fleetpulse.operators.dimensions import DIMENSION_ROWS
-from fleetpulse.operators.joins import has_at_most
+from fleetpulse.operators.joins import join_small
 
 DEFAULT_SEED = 42
 DEFAULT_FLEET_SIZE = 20
@@ -28,11 +28,9 @@ def _scaled(u, scale: float, shift: float = 0.0):
 
 
 def _ranked(dim: DataFrame, id_col: str) -> tuple[DataFrame, int]:
-    """``(rank, id)`` for a dimension proven small, and its row count."""
-    if not has_at_most(dim, DIMENSION_ROWS):
-        raise ValueError(f"dimension has more than {DIMENSION_ROWS} rows")
+    """``(rank, id)`` for a dimension, and its row count."""
     size = dim.count()
-    # A bounded dimension: ordering it in one task is fine.
+    # Dimensions are small beside the fleet: one task orders their ids.
     ranked = dim.select(F.row_number().over(Window.orderBy(id_col)).alias("_rank"), F.col(id_col).alias("_id"))
     return ranked, size
 
@@ -60,10 +58,10 @@ def generate_fleet(
         _scaled(uniform_draw(seed, "car_model", r), n_models, 1.0).cast("int").alias("_model_rank"),
         _scaled(uniform_draw(seed, "color_id", r), n_colors, 1.0).cast("int").alias("_color_rank"),
     )
-    with_model = draws.join(F.broadcast(ranked_models), F.col("_model_rank") == F.col("_rank")).select(
+    with_model = join_small(draws, ranked_models, F.col("_model_rank") == F.col("_rank"), max_rows=DIMENSION_ROWS).select(
         "r", "car_id", "driver_id", F.col("_id").cast("int").alias("car_model"), "_color_rank"
     )
-    with_color = with_model.join(F.broadcast(ranked_colors), F.col("_color_rank") == F.col("_rank")).select(
+    with_color = join_small(with_model, ranked_colors, F.col("_color_rank") == F.col("_rank"), max_rows=DIMENSION_ROWS).select(
         "r", "car_id", "driver_id", "car_model", F.col("_id").cast("int").alias("color_id")
     )
     first = with_color.groupBy("car_id").agg(F.min_by(F.struct("driver_id", "car_model", "color_id"), "r").alias("_row"))

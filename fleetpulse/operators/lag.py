@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.plans.publish import materialize
+
 # Default time bucket: one hour of windows per car and task group.
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -66,6 +68,9 @@ def global_lag(
         .withColumn("_gl_first", F.lag(order_cols[0]).over(in_part).isNull())
         .withColumn("_gl_last", F.lead(order_cols[0]).over(in_part).isNull())
     )
+    # Range partitions come from a sample, so they are computed once and kept:
+    # another sample would cut the rows elsewhere.
+    local = materialize(local, "ranges")
     ends = local.where(F.col("_gl_first") | F.col("_gl_last"))
     # At most two rows per range partition: bounded by the partition count.
     fixed = ends.withColumn(out, F.lag("_gl_value").over(Window.orderBy("_gl_pid", *order)))
@@ -110,6 +115,9 @@ def lag_values(
     for v, o in zip(values, out_names):
         local = local.withColumn(o, F.lag(v).over(in_bucket))
 
+    if scope == "global":
+        # The global order is computed from a table; keep these rows too instead of computing them twice.
+        local = materialize(local, "lags")
     first = F.col(_PREV_ORDER).isNull()
     # Boundary rows: the first and last row of each (key, bucket), at most two per bucket.
     # Ordered by (bucket, order), the row before a bucket's first row is the last

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetpulse.operators import dimensions as dims
 from fleetpulse.operators import generate as gen
@@ -12,7 +13,7 @@ from fleetpulse.plans import inputs
 from fleetpulse.plans.inputs import DECODED_READINGS_SQL, output
 from fleetpulse.plans.publish import publish_and_keep, run_topic
 from fleetpulse.schemas import READINGS_TOPIC
-from fleetpulse.session import fresh_folder
+from fleetpulse.session import table_folder
 from fleetpulse.sources.tables import read_written, write_table
 
 
@@ -22,30 +23,30 @@ def publish_dimension(spark: SparkSession, table: DataFrame, destination: str) -
     return read_written(spark, destination)
 
 
-def publish_car_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the car model dimension from its source table, as given."""
+def publish_car_models(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """Publish the car model dimension from its source table, as given, replacing what was published before."""
     inputs.start(spark)
     models = inputs.models(spark, folder).select("model_id", "car_brand", "car_model")
-    return publish_dimension(spark, models, fresh_folder(spark, "car_models"))
+    return publish_dimension(spark, models, destination or table_folder(spark, "car_models"))
 
 
 PUBLISH_CAR_MODELS_SQL = "SELECT model_id, car_brand, car_model FROM car_models"
 
 
-def publish_car_colors(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the car color dimension from its source table, as given."""
+def publish_car_colors(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """Publish the car color dimension from its source table, as given, replacing what was published before."""
     inputs.start(spark)
     colors = inputs.colors(spark, folder).select("color_id", "color_name")
-    return publish_dimension(spark, colors, fresh_folder(spark, "car_colors"))
+    return publish_dimension(spark, colors, destination or table_folder(spark, "car_colors"))
 
 
 PUBLISH_CAR_COLORS_SQL = "SELECT color_id, color_name FROM car_colors"
 
 
-def dimension_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+def dimension_roundtrip(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
     """Write fleet, models and colors (replacing old content) and read the fleet back."""
     inputs.start(spark)
-    root = fresh_folder(spark, "dims")
+    root = destination or table_folder(spark, "dimensions")
     publish_dimension(spark, inputs.models(spark, folder), f"{root}/car_models")
     publish_dimension(spark, inputs.colors(spark, folder), f"{root}/car_colors")
     write_table(inputs.cars(spark, folder), f"{root}/cars")
@@ -56,10 +57,9 @@ DIMENSION_ROUNDTRIP_SQL = "SELECT car_id, driver_id, car_model, color_id FROM ca
 
 
 def literal_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The color names as a one-column literal table ``my_col`` with an inferred type."""
+    """The color names as a one-column table ``my_col``."""
     inputs.start(spark)
-    values = dims.bounded_values(inputs.colors(spark, folder), "color_name")
-    return dims.literal_table(spark, values, "my_col")
+    return inputs.colors(spark, folder).select(F.col("color_name").alias("my_col"))
 
 
 LITERAL_TABLE_SQL = "SELECT color_name AS my_col FROM car_colors"
@@ -102,11 +102,17 @@ RIGHT JOIN (SELECT DISTINCT car_id, driver_id, car_model, color_id FROM cars) f
 """
 
 
-def generate_fleet(spark: SparkSession, folder: str, n: int = gen.DEFAULT_FLEET_SIZE, seed: int = gen.DEFAULT_SEED) -> DataFrame:
+def generate_fleet(
+    spark: SparkSession,
+    folder: str,
+    n: int = gen.DEFAULT_FLEET_SIZE,
+    seed: int = gen.DEFAULT_SEED,
+    destination: str | None = None,
+) -> DataFrame:
     """Generate a reproducible fleet over the dimensions and write it as the fleet table."""
     inputs.start(spark)
     fleet = gen.generate_fleet(spark, inputs.models(spark, folder), inputs.colors(spark, folder), n, seed)
-    destination = fresh_folder(spark, "cars")
+    destination = destination or table_folder(spark, "generated_cars")
     write_table(fleet, destination)
     return read_written(spark, destination)
 

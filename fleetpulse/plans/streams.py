@@ -8,8 +8,11 @@ once the available input is processed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from fleetpulse.functions.columns import window_key
 from fleetpulse.functions.json import decode_values, encode_rows
@@ -35,18 +38,24 @@ from fleetpulse.schemas import (
 )
 from fleetpulse.session import fresh_folder
 from fleetpulse.sources.tables import read_written, write_table
-from fleetpulse.sources.topics import Topic, read_topic, stage_dump, write_topic
+from fleetpulse.sources.topics import Topic, append_dump, dump_slices, read_topic, write_topic
 from fleetpulse.streaming import queries as sq
-from fleetpulse.streaming.control import run_available, run_batches
+from fleetpulse.streaming.control import run_available
+
+# Parts in which a dump is replayed as a stream.
+REPLAY_SLICES = 4
 
-# Appends used when a dump is replayed as a multi-batch stream (one file each, one per batch).
-REPLAY_APPENDS = 4
 
+def _replay(spark: SparkSession, dump: DataFrame, name: str, writer: Callable[[Topic], DataStreamWriter]) -> None:
+    """Stream a dump in producer-time order, stopping after each slice and going on from the checkpoint.
 
-def _replay(spark: SparkSession, dump: DataFrame, name: str, appends: int = REPLAY_APPENDS) -> Topic:
+    ``writer`` defines the query over the topic anew, as a restarted program does.
+    Each slice is appended in parallel and becomes a batch of its own.
+    """
     topic = run_topic(spark, name)
-    stage_dump(dump, topic, appends, files_per_append=1)
-    return topic
+    for part in dump_slices(dump, REPLAY_SLICES):
+        append_dump(part, topic)
+        run_available(writer(topic))
 
 
 def _batch_rows(spark: SparkSession, path: str, columns) -> DataFrame:
@@ -56,28 +65,35 @@ def _batch_rows(spark: SparkSession, path: str, columns) -> DataFrame:
 # --- enrichment ---------------------------------------------------------------------
 
 
-def _enrich_stream_to_topic(spark: SparkSession, folder: str, readings: Topic, cars: DataFrame, files_per_batch=None, batches=None) -> Topic:
-    out = run_topic(spark, ENRICHED_TOPIC)
-    checkpoint = fresh_folder(spark, "checkpoint-enrich")
-    models, colors = inputs.models(spark, folder), inputs.colors(spark, folder)
-    stream = sq.enriched_stream(spark, readings, cars, models, colors, fresh_folder(spark, "fleet"), files_per_batch)
-    writer = sq.enrich_writer(stream, out, checkpoint)
-    if batches:
-        run_batches(writer, batches)
-        stream = sq.enriched_stream(spark, readings, cars, models, colors, fresh_folder(spark, "fleet"), files_per_batch)
-        writer = sq.enrich_writer(stream, out, checkpoint)
-    run_available(writer)
-    return out
+def _enrichment(spark: SparkSession, folder: str, run: str | None = None) -> tuple[Topic, Callable[[Topic], DataStreamWriter]]:
+    """The enriched topic, and what defines the query that publishes to it under one checkpoint.
+
+    ``run`` is the folder that keeps both; a new one by default.
+    """
+    run = run or fresh_folder(spark, "enrich")
+    out = Topic(ENRICHED_TOPIC, folder=f"{run}/{ENRICHED_TOPIC}")
+
+    def writer(readings: Topic) -> DataStreamWriter:
+        tables = inputs.cars(spark, folder), inputs.models(spark, folder), inputs.colors(spark, folder)
+        stream = sq.enriched_stream(spark, readings, *tables, fresh_folder(spark, "fleet"))
+        return sq.enrich_writer(stream, out, f"{run}/checkpoint")
+
+    return out, writer
 
 
 def _published_enriched(spark: SparkSession, topic: Topic) -> DataFrame:
     return output(decode_values(read_topic(spark, topic), ENRICHED_SCHEMA))
 
 
-def stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich the readings topic as a stream, publishing enriched messages under a checkpoint."""
+def stream_enrich(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Enrich the readings topic as a stream, publishing enriched messages under a checkpoint.
+
+    ``run`` is the folder of the published topic and the checkpoint: with the same
+    one, the next call goes on where this one stopped. A new folder by default.
+    """
     inputs.start(spark)
-    out = _enrich_stream_to_topic(spark, folder, inputs.readings_topic(folder), inputs.cars(spark, folder))
+    out, writer = _enrichment(spark, folder, run)
+    run_available(writer(inputs.readings_topic(folder)))
     return _published_enriched(spark, out)
 
 
@@ -85,10 +101,10 @@ STREAM_ENRICH_SQL = ENRICH_READINGS_SQL
 
 
 def stream_enrich_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the enrichment stream after its first batch and resume it from the checkpoint."""
+    """Stop the enrichment stream between parts of its input and resume it from the checkpoint."""
     inputs.start(spark)
-    readings = _replay(spark, inputs.reading_messages(spark, folder), READINGS_TOPIC)
-    out = _enrich_stream_to_topic(spark, folder, readings, inputs.cars(spark, folder), files_per_batch=1, batches=1)
+    out, writer = _enrichment(spark, folder)
+    _replay(spark, inputs.reading_messages(spark, folder), READINGS_TOPIC, writer)
     return _published_enriched(spark, out)
 
 
@@ -112,7 +128,7 @@ def fleet_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
 
     middle = messages.select(F.percentile_approx(F.unix_micros("timestamp"), 0.5, 10000)).first()[0]
     early = F.unix_micros("timestamp") <= F.lit(middle)
-    stage_dump(messages.where(early), readings, 1)
+    append_dump(messages.where(early), readings)
     run_available(sq.enrich_writer(sq.enriched_stream(spark, readings, read_written(spark, fleet_path), models, colors, fresh_folder(spark, "fleet")), out, checkpoint))
 
     refreshed = (
@@ -122,7 +138,7 @@ def fleet_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
         .select("car_id", "_c.*")
     )
     write_table(materialize(refreshed), fleet_path)
-    stage_dump(messages.where(~early), readings, 1)
+    append_dump(messages.where(~early), readings)
     run_available(sq.enrich_writer(sq.enriched_stream(spark, readings, read_written(spark, fleet_path), models, colors, fresh_folder(spark, "fleet")), out, checkpoint))
     return _published_enriched(spark, out)
 
@@ -130,39 +146,42 @@ def fleet_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
 # --- alerts -------------------------------------------------------------------------
 
 
-def _alert_stream(spark: SparkSession, enriched: Topic, files_per_batch=None, batches=None) -> DataFrame:
-    rows = fresh_folder(spark, "alerts")
-    checkpoint = fresh_folder(spark, "checkpoint-alerts")
+def _alert_stream(spark: SparkSession) -> tuple[str, Callable[[Topic], DataStreamWriter]]:
+    """Where alerts are written, and what defines the query that writes them."""
+    rows, checkpoint = fresh_folder(spark, "alerts"), fresh_folder(spark, "checkpoint-alerts")
     sink = sq.AlertSink(rows, run_topic(spark, ALERT_TOPIC))
-    writer = sq.alert_writer(sq.decoded_enriched_stream(spark, enriched, files_per_batch), sink, checkpoint)
-    if batches:
-        run_batches(writer, batches)
-        writer = sq.alert_writer(sq.decoded_enriched_stream(spark, enriched, files_per_batch), sink, checkpoint)
-    run_available(writer)
+    return rows, lambda topic: sq.alert_writer(sq.decoded_enriched_stream(spark, topic), sink, checkpoint)
+
+
+def _alerts(spark: SparkSession, enriched: Topic) -> DataFrame:
+    rows, writer = _alert_stream(spark)
+    run_available(writer(enriched))
     return output(_batch_rows(spark, rows, ENRICHED_FIELDS))
 
 
 def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Threshold alerts of every micro-batch of the enriched topic, sorted within the batch."""
     inputs.start(spark)
-    return _alert_stream(spark, inputs.enriched_topic(folder))
+    return _alerts(spark, inputs.enriched_topic(folder))
 
 
 STREAM_ALERTS_SQL = THRESHOLD_ALERTS_SQL
 
 
 def stream_alerts_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the alert stream after its first batch and resume it from the checkpoint."""
+    """Stop the alert stream between parts of its input and resume it from the checkpoint."""
     inputs.start(spark)
-    enriched = _replay(spark, inputs.enriched_messages(spark, folder), ENRICHED_TOPIC)
-    return _alert_stream(spark, enriched, files_per_batch=1, batches=1)
+    rows, writer = _alert_stream(spark)
+    _replay(spark, inputs.enriched_messages(spark, folder), ENRICHED_TOPIC, writer)
+    return output(_batch_rows(spark, rows, ENRICHED_FIELDS))
 
 
 def stream_readings_to_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Enrichment stream publishing enriched messages, chained to an alert stream reading them."""
     inputs.start(spark)
-    enriched = _enrich_stream_to_topic(spark, folder, inputs.readings_topic(folder), inputs.cars(spark, folder))
-    return _alert_stream(spark, enriched)
+    enriched, writer = _enrichment(spark, folder)
+    run_available(writer(inputs.readings_topic(folder)))
+    return _alerts(spark, enriched)
 
 
 STREAM_READINGS_TO_ALERTS_SQL = READINGS_TO_ALERTS_SQL
@@ -171,22 +190,26 @@ STREAM_READINGS_TO_ALERTS_SQL = READINGS_TO_ALERTS_SQL
 # --- stateful windows and anomalies -------------------------------------------------
 
 
-def _window_stream(spark: SparkSession, enriched: Topic, files_per_batch=None) -> DataFrame:
-    return sq.stream_window_averages(sq.decoded_enriched_stream(spark, enriched, files_per_batch))
+def _window_stream(spark: SparkSession, enriched: Topic) -> DataFrame:
+    return sq.stream_window_averages(sq.decoded_enriched_stream(spark, enriched))
+
+
+def _window_writer(spark: SparkSession, rows: str) -> Callable[[Topic], DataStreamWriter]:
+    """What defines the query that writes final windows to ``rows``."""
+    checkpoint = fresh_folder(spark, "checkpoint-windows")
+
+    def writer(enriched: Topic) -> DataStreamWriter:
+        sink = _window_stream(spark, enriched).writeStream.format("parquet").option("path", rows)
+        return sink.option("checkpointLocation", checkpoint).outputMode("append")
+
+    return writer
 
 
 def stream_sliding_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding per-car averages kept across micro-batches, each emitted once when final."""
     inputs.start(spark)
     rows = fresh_folder(spark, "windows")
-    writer = (
-        _window_stream(spark, inputs.enriched_topic(folder))
-        .writeStream.format("parquet")
-        .option("path", rows)
-        .option("checkpointLocation", fresh_folder(spark, "checkpoint-windows"))
-        .outputMode("append")
-    )
-    run_available(writer)
+    run_available(_window_writer(spark, rows)(inputs.enriched_topic(folder)))
     return output(read_written(spark, rows).select(*WINDOW_AVERAGE_FIELDS))
 
 
@@ -196,32 +219,30 @@ window_end <= (SELECT max(event_time) FROM ({DECODED_ENRICHED_SQL}) WHERE event_
 STREAM_SLIDING_AVERAGES_SQL = f"SELECT * FROM ({SLIDING_AVERAGES_SQL}) WHERE {_FINAL_WINDOW_SQL}"
 
 
-def _anomaly_stream(spark: SparkSession, enriched: Topic, files_per_batch=None, batches=None) -> DataFrame:
-    out = fresh_folder(spark, "anomalies")
+def _anomaly_stream(spark: SparkSession) -> tuple[str, Callable[[Topic], DataStreamWriter]]:
+    """Where anomalies are written, and what defines the query that writes them."""
+    out, checkpoint = fresh_folder(spark, "anomalies"), fresh_folder(spark, "checkpoint-anomalies")
     sink = sq.AnomalySink(out, fresh_folder(spark, "anomaly-state"), run_topic(spark, ANOMALY_TOPIC))
-    checkpoint = fresh_folder(spark, "checkpoint-anomalies")
-    writer = sq.anomaly_writer(_window_stream(spark, enriched, files_per_batch), sink, checkpoint)
-    if batches:
-        run_batches(writer, batches)
-        writer = sq.anomaly_writer(_window_stream(spark, enriched, files_per_batch), sink, checkpoint)
-    run_available(writer)
-    return output(_batch_rows(spark, out, [*WINDOW_AVERAGE_FIELDS, *LAG_FIELDS]))
+    return out, lambda topic: sq.anomaly_writer(_window_stream(spark, topic), sink, checkpoint)
 
 
 def stream_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Per-car jump anomalies over finalized windows, each car's last window kept across batches."""
     inputs.start(spark)
-    return _anomaly_stream(spark, inputs.enriched_topic(folder))
+    out, writer = _anomaly_stream(spark)
+    run_available(writer(inputs.enriched_topic(folder)))
+    return output(_batch_rows(spark, out, [*WINDOW_AVERAGE_FIELDS, *LAG_FIELDS]))
 
 
 STREAM_ANOMALIES_SQL = f"SELECT * FROM ({ANOMALIES_SQL}) WHERE {_FINAL_WINDOW_SQL}"
 
 
 def stream_anomalies_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the anomaly stream after two batches and resume from its checkpoint and state."""
+    """Stop the anomaly stream between parts of its input and resume from its checkpoint and state."""
     inputs.start(spark)
-    enriched = _replay(spark, inputs.enriched_messages(spark, folder), ENRICHED_TOPIC)
-    return _anomaly_stream(spark, enriched, files_per_batch=1, batches=2)
+    out, writer = _anomaly_stream(spark)
+    _replay(spark, inputs.enriched_messages(spark, folder), ENRICHED_TOPIC, writer)
+    return output(_batch_rows(spark, out, [*WINDOW_AVERAGE_FIELDS, *LAG_FIELDS]))
 
 
 def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,23 +252,14 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     readings that arrive after the watermark has passed their windows are dropped.
     """
     inputs.start(spark)
-    enriched = _replay(spark, inputs.enriched_messages(spark, folder), ENRICHED_TOPIC)
     rows = fresh_folder(spark, "late-windows")
-    writer = (
-        _window_stream(spark, enriched, files_per_batch=1)
-        .writeStream.format("parquet")
-        .option("path", rows)
-        .option("checkpointLocation", fresh_folder(spark, "checkpoint-late"))
-        .outputMode("append")
-    )
-    run_available(writer)
+    _replay(spark, inputs.enriched_messages(spark, folder), ENRICHED_TOPIC, _window_writer(spark, rows))
     return output(read_written(spark, rows).select(*WINDOW_AVERAGE_FIELDS))
 
 
 def stream_anomalies_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The legacy per-batch detector: alerts and global-lag anomalies within each micro-batch."""
     inputs.start(spark)
-    enriched = _replay(spark, inputs.enriched_messages(spark, folder), ENRICHED_TOPIC)
     sink = sq.PerBatchSink(
         fresh_folder(spark, "batch-alerts"),
         fresh_folder(spark, "batch-anomalies"),
@@ -255,10 +267,12 @@ def stream_anomalies_per_batch(spark: SparkSession, folder: str) -> DataFrame:
         run_topic(spark, ALERT_TOPIC),
         run_topic(spark, ANOMALY_TOPIC),
     )
-    writer = sq.per_batch_writer(
-        sq.decoded_enriched_stream(spark, enriched, files_per_batch=1), sink, fresh_folder(spark, "checkpoint-batch")
-    )
-    run_available(writer)
+    checkpoint = fresh_folder(spark, "checkpoint-batch")
+
+    def writer(enriched: Topic) -> DataStreamWriter:
+        return sq.per_batch_writer(sq.decoded_enriched_stream(spark, enriched), sink, checkpoint)
+
+    _replay(spark, inputs.enriched_messages(spark, folder), ENRICHED_TOPIC, writer)
     return output(_batch_rows(spark, sink.anomalies_path, [*WINDOW_AVERAGE_FIELDS, *LAG_FIELDS]))
 
 

@@ -52,6 +52,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Where published table ``name`` lies if no destination is given: the same folder on every run."""
+    return f"{checkpoint_root(spark)}/fleetpulse/tables/{name}"
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/fleetpulse/{name}-{uuid.uuid4().hex}"

@@ -7,7 +7,8 @@ from fleetpulse.sources.topics import (
     dump_topic,
     read_topic,
     read_topic_stream,
-    stage_dump,
+    append_dump,
+    dump_slices,
     topic_stream_writer,
     write_topic,
 )
@@ -21,7 +22,8 @@ __all__ = [
     "read_topic",
     "read_topic_stream",
     "read_written",
-    "stage_dump",
+    "append_dump",
+    "dump_slices",
     "table_path",
     "topic_stream_writer",
     "write_table",

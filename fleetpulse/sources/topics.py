@@ -62,6 +62,15 @@ def _kafka_reader(reader, topic: Topic):
     return reader
 
 
+def _kafka_writer(writer, topic: Topic):
+    """Connection settings (``kafka.*``, such as security) hold for writers too; the other options are the reader's."""
+    writer = writer.format("kafka").option("kafka.bootstrap.servers", topic.servers).option("topic", topic.name)
+    for key, value in topic.options.items():
+        if key.startswith("kafka."):
+            writer = writer.option(key, value)
+    return writer
+
+
 def _folder_reader(reader, topic: Topic):
     reader = reader.format("parquet").schema(MESSAGE_SCHEMA)
     if topic.glob:
@@ -107,13 +116,7 @@ def as_message_rows(messages: DataFrame, topic: Topic) -> DataFrame:
 def write_topic(messages: DataFrame, topic: Topic) -> None:
     """Append keyed messages ``(key, value)`` to a topic (batch)."""
     if topic.is_kafka:
-        (
-            messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", topic.servers)
-            .option("topic", topic.name)
-            .save()
-        )
+        _kafka_writer(messages.select(F.col("key").cast("string"), F.col("value").cast("string")).write, topic).save()
     else:
         as_message_rows(messages, topic).write.mode("append").parquet(topic.folder)
 
@@ -125,14 +128,8 @@ def topic_stream_writer(messages: DataFrame, topic: Topic, checkpoint: str, mode
     same rows as ``"append"``. A folder topic (Parquet sink) takes ``"append"`` only.
     """
     if topic.is_kafka:
-        return (
-            messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
-            .writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", topic.servers)
-            .option("topic", topic.name)
-            .option("checkpointLocation", checkpoint)
-            .outputMode(mode)
-        )
+        rows = messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+        return _kafka_writer(rows.writeStream, topic).option("checkpointLocation", checkpoint).outputMode(mode)
     if mode != "append":
         raise ValueError("a folder topic accepts append mode only")
     return (
@@ -144,32 +141,22 @@ def topic_stream_writer(messages: DataFrame, topic: Topic, checkpoint: str, mode
     )
 
 
-def stage_dump(messages: DataFrame, topic: Topic, appends: int, files_per_append: int | None = None) -> None:
-    """Load a topic dump into a folder topic as ``appends`` ordered appends.
+def dump_slices(messages: DataFrame, slices: int) -> list[DataFrame]:
+    """A topic dump in ``slices`` parts by producer time, earliest first; messages without a time come first.
 
-    Messages are split into ``appends`` slices by producer time (ties kept in
-    partition and offset order) and each slice is appended as its own write, so
-    a file stream over the folder sees them in the order they were produced.
-    Each slice is one filtered scan of the dump; the dump is never collected.
-    ``files_per_append`` folds each append into that many files, so a stream
-    reading one file per batch replays one slice per batch.
+    Each slice is a filtered scan of the dump.
     """
+    micros = F.unix_micros("timestamp")
+    shares = [i / slices for i in range(1, slices)]
+    bounds = (messages.select(F.percentile_approx(micros, shares, 10000)).first()[0] or []) if shares else []
+    part = F.lit(0)
+    for bound in bounds:
+        part = part + F.coalesce((micros > bound).cast("int"), F.lit(0))
+    return [messages.where(part == i) for i in range(len(bounds) + 1)]
+
+
+def append_dump(messages: DataFrame, topic: Topic) -> None:
+    """Append messages to a folder topic as they are, with their offsets and times."""
     if topic.is_kafka:
-        raise ValueError("stage_dump loads folder topics; publish to Kafka with write_topic")
-    bounds = messages.select(
-        F.percentile_approx(F.unix_micros("timestamp"), [i / appends for i in range(1, appends)], 10000).alias("b")
-    ).first()["b"] if appends > 1 else []
-    cuts = [None, *bounds, None]
-    for lo, hi in zip(cuts[:-1], cuts[1:]):
-        micros = F.unix_micros("timestamp")
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (micros > F.lit(lo))
-        if hi is not None:
-            cond = cond & (micros <= F.lit(hi))
-        if lo is None:
-            cond = cond | F.col("timestamp").isNull()
-        part = messages.where(cond)
-        if files_per_append:
-            part = part.coalesce(files_per_append)
-        part.write.mode("append").parquet(topic.folder)
+        raise ValueError("append_dump loads folder topics; publish to Kafka with write_topic")
+    messages.write.mode("append").parquet(topic.folder)

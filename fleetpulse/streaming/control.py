@@ -16,7 +16,7 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
-def run_batches(writer: DataStreamWriter, batches: int, timeout_s: float = 600.0) -> StreamingQuery:
+def run_batches(writer: DataStreamWriter, batches: int) -> StreamingQuery:
     """Run until ``batches`` micro-batches have completed (or the input runs out), then stop.
 
     A batch still running when the query stops is redone on restart from the
@@ -24,7 +24,6 @@ def run_batches(writer: DataStreamWriter, batches: int, timeout_s: float = 600.0
     is lost or written twice.
     """
     query = writer.trigger(processingTime="0 seconds").start()
-    deadline = time.monotonic() + timeout_s
     try:
         while True:
             if query.exception() is not None:
@@ -35,8 +34,6 @@ def run_batches(writer: DataStreamWriter, batches: int, timeout_s: float = 600.0
             status = query.status
             if done and not status["isDataAvailable"] and not status["isTriggerActive"]:
                 break
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"fewer than {batches} batches completed in {timeout_s} s")
             time.sleep(0.2)
     finally:
         query.stop()

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.utils import AnalysisException
 
 from fleetpulse.functions.columns import window_key
 from fleetpulse.functions.json import decode_values, encode_rows
@@ -48,16 +47,20 @@ def _publish_batch(rows: DataFrame, key, topic: Topic | None, batch_id: int) ->
 
 
 def static_car_dimension(cars: DataFrame, snapshot: str) -> DataFrame:
-    """Snapshot the fleet read when a stream starts, as a Parquet table at ``snapshot``.
+    """Snapshot a static table read when a stream starts, as a Parquet table at ``snapshot``.
 
-    The stream joins every batch against this snapshot, so replacing the fleet
+    The stream joins every batch against this snapshot, so replacing the source
     table while the query runs neither breaks nor changes it; restart the
-    query to pick up a new fleet.
+    query to pick up a new one.
     """
     cars.write.parquet(snapshot)
     return cars.sparkSession.read.parquet(snapshot)
 
 
+def _frozen(snapshot: str, **tables: DataFrame) -> list[DataFrame]:
+    return [static_car_dimension(table, f"{snapshot}/{name}") for name, table in tables.items()]
+
+
 def enriched_stream(
     spark: SparkSession,
     readings: Topic,
@@ -69,10 +72,10 @@ def enriched_stream(
 ) -> DataFrame:
     """The readings topic as a stream of enriched readings (stream-static inner joins).
 
-    The fleet is snapshotted to ``fleet_snapshot`` (a new folder) when the stream is defined.
+    The fleet, models and colors are snapshotted to ``fleet_snapshot`` (a new folder) when the stream is defined.
     """
     decoded = decode_values(read_topic_stream(spark, readings, files_per_batch), READING_SCHEMA)
-    return enrich(decoded, static_car_dimension(cars, fleet_snapshot), models, colors)
+    return enrich(decoded, *_frozen(fleet_snapshot, cars=cars, models=models, colors=colors))
 
 
 def enrich_writer(enriched: DataFrame, out: Topic, checkpoint: str) -> DataStreamWriter:
@@ -93,9 +96,12 @@ class AlertSink:
     limits: DrivingLimits = DEFAULT_LIMITS
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        alerts = sort_for_display(threshold_alerts(batch, self.limits))
-        _write_batch(alerts, self.path, batch_id)
-        _publish_batch(alerts, "event_id", self.topic, batch_id)
+        alerts = sort_for_display(threshold_alerts(batch, self.limits)).persist()
+        try:
+            _write_batch(alerts, self.path, batch_id)
+            _publish_batch(alerts, "event_id", self.topic, batch_id)
+        finally:
+            alerts.unpersist()
 
 
 def alert_writer(decoded: DataFrame, sink: AlertSink, checkpoint: str) -> DataStreamWriter:
@@ -142,23 +148,21 @@ class AnomalySink:
     limits: JumpLimits = DEFAULT_JUMPS
     compact_every: int = 20
 
-    def _read(self, spark: SparkSession, path: str) -> DataFrame | None:
-        try:
-            return spark.read.parquet(path)
-        except AnalysisException:
-            return None
+    def _interval(self, spark: SparkSession, batch_id: int) -> int:
+        """Batches between snapshots, as the first batch recorded it: a later setting would look for other snapshots."""
+        path = f"{self.state}/interval"
+        if batch_id == 0:
+            spark.range(self.compact_every, self.compact_every + 1).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path).first()[0]
 
-    def _known(self, spark: SparkSession, batch_id: int, cols: list[str]) -> DataFrame | None:
-        """Last window per car as of the end of batch ``batch_id - 1``."""
+    def _known(self, spark: SparkSession, batch_id: int, interval: int, cols: list[str]) -> DataFrame | None:
+        """Last window per car as of the end of batch ``batch_id - 1``; fails if any part of the state is missing."""
         if batch_id == 0:
             return None
         last = batch_id - 1
-        base = (last // self.compact_every) * self.compact_every
-        parts = [self._read(spark, f"{self.state}/snapshot/v={base}")]
-        parts += [self._read(spark, f"{self.state}/delta/batch={b}") for b in range(base + 1, batch_id)]
-        parts = [p.select(*cols) for p in parts if p is not None]
-        if not parts:
-            return None
+        base = last // interval * interval
+        paths = [f"{self.state}/snapshot/v={base}"] + [f"{self.state}/delta/batch={b}" for b in range(base + 1, batch_id)]
+        parts = [spark.read.parquet(path).select(*cols) for path in paths]
         known = parts[0]
         for p in parts[1:]:
             known = known.unionByName(p)
@@ -175,16 +179,18 @@ class AnomalySink:
         # This batch's finalized windows are read several times below: compute them once.
         new = windows.select(*cols).persist()
         try:
-            known = self._known(spark, batch_id, cols)
+            interval = self._interval(spark, batch_id)
+            known = self._known(spark, batch_id, interval, cols)
             both = new.withColumn("_new", F.lit(True))
             if known is not None:
                 cars = new.select("car_id").distinct()
                 mine = known.join(cars, known["car_id"].eqNullSafe(cars["car_id"]), "left_semi")
                 both = both.unionByName(mine.withColumn("_new", F.lit(False)))
-            found = anomalies(lagged_averages(both, "car").where("_new"), self.limits).drop("_new")
+            found = anomalies(lagged_averages(both, "car").where("_new"), self.limits).drop("_new").persist()
             _write_batch(found, self.out, batch_id)
             _publish_batch(found, window_key("car_id", "window_start"), self.topic, batch_id)
-            if batch_id % self.compact_every == 0:
+            found.unpersist()
+            if batch_id % interval == 0:
                 everything = new if known is None else new.unionByName(known)
                 self._last_per_car(everything, cols).write.mode("overwrite").parquet(f"{self.state}/snapshot/v={batch_id}")
             else:

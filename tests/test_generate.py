@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.columns import uniform_draw
 from fleetpulse.operators.dimensions import standard_colors, standard_models
 from fleetpulse.operators.generate import generate_fleet, generate_readings
+from fleetpulse.plans.fleet import literal_table, publish_car_models
 
 
 def test_uniform_draw_is_md5_prefix(spark):
@@ -55,3 +56,19 @@ def test_readings_one_per_car_and_tick(spark):
     assert all(0 <= r.speed < 200 and 0 <= r.rpm < 8000 and 1 <= r.gear <= 7 for r in rows)
     first = [r for r in rows if r.car_id == 1000001 and r.event_id.endswith("_1772323200")]
     assert len(first) == 1
+
+
+def test_large_dimensions(spark, tmp_path):
+    models = spark.range(1, 12_001).selectExpr("id AS model_id", "'b' AS car_brand", "'m' AS car_model")
+    colors = spark.range(1, 11_001).selectExpr("id AS color_id", "concat('c', id) AS color_name")
+    assert generate_fleet(spark, models, colors, 50).count() == 50
+    colors.write.parquet(str(tmp_path / "car_colors.parquet"))
+    assert literal_table(spark, str(tmp_path)).count() == 11_000
+
+
+def test_publishing_again_leaves_one_copy(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    first = publish_car_models(spark, folder)
+    again = publish_car_models(spark, folder)
+    assert first.inputFiles() != again.inputFiles() and again.count() == 13
+    assert len(again.inputFiles()) == 1

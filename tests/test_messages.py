@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import event_id_of, expected_gear
 from fleetpulse.functions.json import decode_values, encode_rows
-from fleetpulse.plans import inputs
+from fleetpulse.plans.enrichment import decode_messages
 from fleetpulse.schemas import ENRICHED_SCHEMA, READING_SCHEMA
 
 from helpers import at, iso, messages
@@ -104,7 +104,8 @@ def test_encode_decode_round_trip_cuts_to_milliseconds(spark):
     assert back.where(F.col("car_id") == 1).count() == 1
 
 
-def test_strict_decoding_nulls_every_mistyped_field(spark):
+def test_every_mistyped_field_is_null_alone(spark):
+    # Deliberately mistyped values, made up for the test.
     values = [
         {**GOOD, "event_id": 5},  # a number where text is expected
         {**GOOD, "event_id": {"a": 1}},
@@ -113,16 +114,26 @@ def test_strict_decoding_nulls_every_mistyped_field(spark):
         {**GOOD, "speed": 3000000000},  # out of the int range
         {**GOOD, "speed": 1e2},
     ]
-    df = decode_values(messages(spark, values), READING_SCHEMA, strict=True)
-    rows = [r.asDict() for r in df.collect()]
+    rows = [r.asDict() for r in decode_values(messages(spark, values), READING_SCHEMA).collect()]
     assert rows[0]["event_id"] is None and rows[1]["event_id"] is None
     assert rows[2]["event_time"] is None
     assert [r["speed"] for r in rows[3:]] == [None, None, None]
     assert all(r["rpm"] == 1514 and r["car_id"] == 7 for r in rows)
 
 
-def test_strict_and_default_decoding_agree_on_the_topic(spark, odd):
-    raw = inputs.reading_messages(spark, odd)
-    lenient = decode_values(raw, READING_SCHEMA)
-    strict = decode_values(raw, READING_SCHEMA, strict=True)
-    assert lenient.exceptAll(strict).count() == 0 and strict.exceptAll(lenient).count() == 0
+def test_only_a_single_object_is_a_reading(spark):
+    # Deliberately malformed values, made up for the test; the last two are good.
+    good = json.dumps(GOOD)
+    number = json.dumps({**GOOD, "event_id": 5})
+    values = [f"{good} x", f"{good}{good}", f"{good},{good}", f"[{good}]", f"{number} x", f"{number},{{}}", "5", "null", good[:-5], "", good, f" {good}\n"]
+    rows = [tuple(r) for r in decode_values(messages(spark, values), READING_SCHEMA).collect()]
+    assert rows[:-2] == [(None,) * 6] * (len(values) - 2)
+    assert all(r[2] == 7 and r[0] == GOOD["event_id"] for r in rows[-2:])
+
+
+def test_decoding_through_a_job(spark, tmp_path):
+    # Deliberately malformed values, made up for the test.
+    values = [{**GOOD, "event_id": 5}, {**GOOD, "event_time": 12345}, json.dumps(GOOD) + " x"]
+    messages(spark, values).write.parquet(str(tmp_path / "sensor_messages.parquet"))
+    rows = decode_messages(spark, str(tmp_path)).orderBy("offset").collect()
+    assert [(r.event_id, r.event_time is None, r.rpm) for r in rows] == [(None, False, 1514), (GOOD["event_id"], True, 1514), (None, True, None)]

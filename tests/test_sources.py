@@ -11,7 +11,8 @@ from fleetpulse.plans.fleet import publish_dimension
 from fleetpulse.plans.publish import publish_and_keep
 from fleetpulse.schemas import CARS_SCHEMA, READING_SCHEMA
 from fleetpulse.sources.console import console_stream_writer, preview
-from fleetpulse.sources.topics import Topic, read_topic, read_topic_stream, stage_dump, topic_stream_writer, write_topic
+from fleetpulse.sources import topics
+from fleetpulse.sources.topics import Topic, append_dump, dump_slices, read_topic, read_topic_stream, topic_stream_writer, write_topic
 from fleetpulse.streaming.control import run_available
 
 from helpers import at, messages, rows_of
@@ -66,17 +67,56 @@ def test_publish_and_keep_writes_rows_and_messages_once(spark, tmp_path):
     assert sorted(r.key for r in messages.selectExpr("CAST(key AS STRING) AS key").collect() if r.key) == ["a"]
 
 
-def test_stage_dump_appends_in_producer_time_order(spark, tmp_path):
+def test_dump_slices_follow_producer_time(spark, tmp_path):
     dump = messages(spark, [{"n": i} for i in range(30)])  # producer time grows with n
+    dump = dump.withColumn("timestamp", F.when(F.col("offset") > 0, F.col("timestamp")))
     topic = Topic("replay", folder=str(tmp_path / "replay"))
-    stage_dump(dump.orderBy(F.rand(3)), topic, appends=3, files_per_append=1)
-    files = sorted((p for p in (tmp_path / "replay").iterdir() if p.name.endswith(".parquet")), key=lambda p: p.stat().st_mtime_ns)
-    assert len(files) == 3
-    spans = [spark.read.parquet(str(f)).agg(F.min("timestamp"), F.max("timestamp")).first() for f in files]
-    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    slices = dump_slices(dump.orderBy(F.rand(3)), 3)
+    spans = [part.agg(F.min("timestamp"), F.max("timestamp")).first() for part in slices]
+    assert len(spans) == 3 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    for part in slices:
+        append_dump(part, topic)
     assert rows_of(read_topic(spark, topic).select("value")) == rows_of(dump.select("value"))
 
 
+class StandIn:
+    """Takes the place of Spark's readers and writers and notes what they are told."""
+
+    def __init__(self):
+        self.told = {}
+
+    def __getattr__(self, name):
+        def note(*args):
+            if name == "option":
+                self.told[args[0]] = args[1]
+            else:
+                self.told[name] = args[0] if args else True
+            return self
+
+        return note
+
+
+def test_kafka_readers_and_writers_are_told_where_and_how():
+    secured = {"kafka.security.protocol": "SSL", "maxOffsetsPerTrigger": "10"}
+    topic = Topic("sensors", servers="broker:9092", options=secured)
+    reader, writer = StandIn(), StandIn()
+    topics._kafka_reader(reader, topic)
+    assert reader.told == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "sensors",
+        "startingOffsets": "earliest",
+        **secured,
+    }
+    topics._kafka_writer(writer, topic)
+    assert writer.told == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker:9092",
+        "topic": "sensors",
+        "kafka.security.protocol": "SSL",
+    }
+
+
 def test_folder_topic_stream_sink_takes_append_only(spark, tmp_path):
     source = Topic("in", folder=str(tmp_path / "in"))
     write_topic(spark.createDataFrame([("k", "{}")], "key string, value string"), source)

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import time
+from pathlib import Path
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.json import decode_values
 from fleetpulse.operators.anomalies import anomalies
 from fleetpulse.operators.windows import lagged_averages, sliding_averages
+from fleetpulse.plans.streams import stream_enrich
 from fleetpulse.schemas import ENRICHED_SCHEMA
 from fleetpulse.sources.tables import read_written
 from fleetpulse.sources.topics import Topic, read_topic, write_topic
 from fleetpulse.streaming import queries as sq
 from fleetpulse.streaming.control import run_available, run_batches
 
-from helpers import EPOCH_2024, iso, messages, rows_of
+from helpers import EPOCH_2024, at, iso, messages, rows_of
 
 
 def enriched_value(car, second, speed=50, rpm=1000, gear=1):
@@ -156,3 +160,27 @@ def test_folder_topic_round_trip(spark, tmp_path):
     write_topic(spark.createDataFrame([("k", '{"a":1}'), (None, "{}")], "key string, value string"), topic)
     back = read_topic(spark, topic).selectExpr("CAST(key AS STRING) key", "CAST(value AS STRING) value", "topic")
     assert rows_of(back) == rows_of(spark.createDataFrame([("k", '{"a":1}', "t"), (None, "{}", "t")], "k string, v string, t string"))
+
+
+def _window_batches(spark, count):
+    """One window per batch of one car, whose speed keeps rising sharply."""
+    for i in range(count):
+        row = (1, at(10 * i), at(10 * i + 10), 1.0, 60.0 * i, 1000.0)
+        yield spark.createDataFrame([row], "car_id long, window_start timestamp, window_end timestamp, avg_gear double, avg_speed double, avg_rpm double")
+
+
+def test_anomaly_state_survives_a_new_interval_and_fails_when_missing(spark, tmp_path):
+    out, state = str(tmp_path / "anomalies"), str(tmp_path / "state")
+    for i, batch in enumerate(_window_batches(spark, 8)):
+        sq.AnomalySink(out, state, compact_every=3 if i < 5 else 4)(batch, i)
+    assert spark.read.parquet(out).count() == 7
+    lost = Path(state) / "snapshot" / "v=6"
+    lost.rename(tmp_path / "lost")
+    with pytest.raises(AnalysisException):
+        sq.AnomalySink(out, state)(next(_window_batches(spark, 1)), 8)
+
+
+def test_enriching_twice_under_one_checkpoint_adds_nothing(spark, data_root, tmp_path):
+    folder, run = f"{data_root}/sf0.001", str(tmp_path / "run")
+    first = stream_enrich(spark, folder, run).count()
+    assert first > 0 and stream_enrich(spark, folder, run).count() == first

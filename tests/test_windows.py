@@ -183,3 +183,17 @@ def test_trips_match_brute_force_across_bucket_edges(spark, gap, bucket, seed):
             want.append(((car or 0), trip[0][0].replace(tzinfo=None), trip[-1][0].replace(tzinfo=None), len(trip), max(speeds) if speeds else None))
     assert got == sorted(want)
     assert len(want) > 3
+
+
+def test_global_lag_does_not_depend_on_shared_shuffles(spark):
+    rows = spark.range(400_000).selectExpr(
+        "id % 40000 AS car_id", "timestamp_seconds(1700000000 + id * 7919 % 1000003) AS t", "id AS v"
+    )
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = lag_values(rows, "car_id", "t", ["v"], ["before"], scope="global")
+        seen, distinct, first = got.selectExpr("count(*)", "count(DISTINCT v)", "count_if(before IS NULL)").first()
+        assert (seen, distinct, first) == (400_000, 400_000, 1)
+        assert got.selectExpr("count(DISTINCT before)").first()[0] == 399_999
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
