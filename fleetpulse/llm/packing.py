@@ -12,6 +12,7 @@ as runs ("pieces 500 to 799 of length 120 go to sequences 40 to 339, at offset
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -36,6 +37,8 @@ GROUP_ROWS = 100_000
 OUTPUT_BYTES = 8_000_000
 # How byte-level BPE splits a text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# White space so long that looking ahead from its end could exhaust the pattern's stack.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 class Run(NamedTuple):
@@ -162,11 +165,27 @@ def best_fit_pack(items: DataFrame, size: str, capacity: int) -> DataFrame:
 
 
 @cache
-def encoder(vocabulary: str) -> tiktoken.Encoding:
+def encoder(vocabulary: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """Byte-level BPE from a rank file, loaded once per Python process."""
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(text: str, vocabulary: str) -> array:
+    """Ids of a whole text.
+
+    Very long white space is encoded apart: all of it is one piece, but for its
+    last character, which goes with the text behind it.
+    """
+    ids, at, encode = array("I"), 0, encoder(vocabulary).encode_ordinary
+    for space in LONG_SPACE.finditer(text):
+        start, end = space.start(), space.end() - (space.end() < len(text))
+        ids.extend(encode(text[at:start]))
+        ids.extend(encoder(vocabulary, r"\s+").encode_ordinary(text[start:end]))
+        at = end
+    ids.extend(encode(text[at:]))
+    return ids
 
 
 def token_pieces(
@@ -185,11 +204,10 @@ def token_pieces(
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(vocabulary).encode_ordinary
         for batch in batches:
             rows, waiting = [], 0
             for key, body in zip(batch["doc_id"], batch["text"], strict=True):
-                tokens = array("I", encode(body or ""))
+                tokens = token_ids(body or "", vocabulary)
                 tokens.append(end_id)
                 start, end = 0, (len(tokens) - 1) % capacity + 1
                 piece = 0

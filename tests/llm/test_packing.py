@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from fleetpulse.llm.packing import best_fit_pack, best_fit_runs, pack_documents, packed_pieces
+from fleetpulse.llm.packing import best_fit_pack, best_fit_runs, pack_documents, packed_pieces, token_ids
 from fleetpulse.llm.vocabulary import vocabulary_file
 
 
@@ -73,6 +73,13 @@ def test_documents_come_back_whole(spark):
             at += length
 
 
+def test_very_long_white_space():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    space = " " * 1_200_000
+    for text in (space, f"{space}a", f"a {space}\n{space}\tb c", f"a\x1c{space}\u3000", f"{space}\x1c d"):
+        assert token_ids(text, vocabulary_file("byte_bpe_50k.tiktoken")).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_rows_that_cannot_fit_stay_without_a_place(spark):
     items = spark.createDataFrame([(1, 5), (2, None), (3, 0), (4, 11), (5, 10)], "k int, n int")
     got = {r.k: (r.sequence_id, r.offset) for r in best_fit_pack(items, "n", 10).collect()}
