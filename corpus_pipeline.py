@@ -15,7 +15,7 @@ from fleetpulse.llm.language import UNDETERMINED, language, learn_languages
 from fleetpulse.llm.mixing import mix_sources
 from fleetpulse.llm.packing import pack_documents
 from fleetpulse.llm.secrets import learn_formats, masked
-from fleetpulse.llm.simhash import near_duplicates
+from fleetpulse.llm.simhash import without_near_duplicates
 from fleetpulse.llm.vocabulary import vocabulary_file
 from fleetpulse.plans.publish import materialize
 from fleetpulse.sources.tables import read_table
@@ -32,8 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group whose fingerprints are close."""
-    firsts = near_duplicates(docs).select(F.col("component_id").alias("_kept")).distinct()
-    return docs.join(firsts, docs["doc_id"] == firsts["_kept"], "left_semi").dropDuplicates(["doc_id"])
+    return without_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

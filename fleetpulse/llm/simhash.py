@@ -161,6 +161,18 @@ def fingerprint_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, words: int, max_bits: int, doc_id: str, text: str) -> DataFrame:
+    """Per row of ``docs``: id, fingerprint, ``row`` and ``check`` (hashes of id and text), ``group`` and ``component_id``."""
+    hashes = F.xxhash64(doc_id, text).alias("row"), F.hash(text, doc_id).alias("check")
+    marked = materialize(docs.select(F.col(doc_id).alias("doc_id"), *hashes, fingerprint(text, words).alias("fingerprint")), "prints")
+    codes = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "codes")
+    links = fingerprint_links(codes.select("fingerprint", F.col("fingerprint").alias("node")), max_bits)
+    groups = connected_components(links).withColumnRenamed("node", "fingerprint")
+    named = codes.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint"))
+    lowest = named.groupBy("group").agg(F.min("first").alias("component_id"))
+    return marked.join(named.select("fingerprint", "group").join(lowest, "group"), "fingerprint")
+
+
 def near_duplicates(
     docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -168,14 +180,25 @@ def near_duplicates(
 
     The component is the smallest ``doc_id`` reachable over fingerprints within
     ``max_bits`` bits. Null and blank texts share fingerprint 0 and are linked
-    like any other. Repeated rows stay; rows with a null id get the component of
-    their fingerprint's group, or null where no row of that fingerprint has an id.
+    like any other. Repeated rows stay. Rows are linked by their texts alone, so
+    documents that share an id can be in different components; a component
+    without any id has a null name.
+    """
+    return _grouped(docs, words, max_bits, doc_id, text).select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(
+    docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The row of ``docs`` with the smallest id of each group that :func:`near_duplicates` finds.
+
+    Groups without any id keep a row too. Rows with equal id and text count as one.
     """
-    marked = materialize(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(text, words).alias("fingerprint")), "prints")
-    codes = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "codes")
-    groups = connected_components(fingerprint_links(codes.where("node IS NOT NULL"), max_bits))
-    named = codes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", F.col("row").alias("_row"), F.col("check").alias("_check"))
+    firsts = _grouped(docs, words, max_bits, doc_id, text).groupBy("group").agg(F.min(order).alias("first"))
+    marked = docs.withColumns({"_row": F.xxhash64(doc_id, text), "_check": F.hash(text, doc_id)})
+    kept = marked.join(firsts.select("first._row", "first._check"), ["_row", "_check"], "left_semi")
+    return kept.dropDuplicates(["_row", "_check"]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

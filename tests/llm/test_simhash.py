@@ -82,6 +82,17 @@ def test_odd_documents(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made-up texts; ids that are missing or stand for two texts lose no text.
+    body = " ".join(f"w{i}" for i in range(4000))
+    texts = [(5, body), (5, "some other text"), (5, "some other text"), (None, "no id here"), (None, "nor here at all"), (None, body), (8, body)]
+    docs = spark.createDataFrame([(*t, "x") for t in texts], "doc_id long, text string, group string")
+    got = [tuple(r) for r in simhash.without_near_duplicates(docs).collect()]
+    want = [(5, body, "x"), (5, "some other text", "x"), (None, "no id here", "x"), (None, "nor here at all", "x")]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert simhash.without_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_document_groups(spark, sf001):
     got = simhash.document_groups(spark, sf001).collect()
     codes = {r.doc_id: int(r.fingerprint, 16) for r in got}
