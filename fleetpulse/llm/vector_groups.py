@@ -203,26 +203,28 @@ def similar_vectors(
     ``n_links`` counts the other vectors of the same label within the threshold,
     ``component_id`` is the smallest id reachable over links, and ``kept`` marks
     that one. Vectors without a label or a direction, or of another length, have no
-    links. Repeated rows count as vectors of their own.
+    links. Repeated rows and rows without an id count as vectors of their own.
     """
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
     rows = rows.withColumn("size", F.when(comparable("vector") & F.col("label").isNotNull(), F.size("vector")))
     key = ["label", "size", "vector"]
-    distinct = rows.where("size IS NOT NULL AND vec_id IS NOT NULL").groupBy(*key)
-    distinct = materialize(distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
-    kind = rows.schema["vec_id"].dataType.simpleString()
+    distinct = rows.where("size IS NOT NULL").groupBy(*key).agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
     met = _meetings(distinct, least_cosine).groupBy("meeting")
-    links = materialize(met.applyInPandas(_links(least_cosine), f"a {kind}, b {kind}, n long"), "vector-links")
+    links = materialize(met.applyInPandas(_links(least_cosine), "a long, b long, n long"), "vector-links")
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     named = distinct.join(counts, "node", "left").join(connected_components(links), "node", "left")
-    named = named.select(*key, "node", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), "component")
-    found = rows.join(named, key, "left")
-    component = F.coalesce("component", "node", "vec_id")
+    named = named.select(
+        *key, "first", F.coalesce("component", "node").alias("group"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n")
+    )
+    lowest = named.groupBy("group").agg(F.min("first").alias("lowest"))
+    found = rows.join(named.join(lowest, "group").select(*key, "n", "lowest"), key, "left")
+    component = F.coalesce("lowest", "vec_id")
     return found.select(
         "vec_id",
         F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"),
+        F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"),
     )
 
 

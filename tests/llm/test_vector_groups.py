@@ -56,6 +56,15 @@ def test_odd_vectors(spark, monkeypatch, unit_rows):
     assert similar_vectors(table.limit(0)).count() == 0
 
 
+def test_repeated_and_missing_ids(spark):
+    one, two, far = [1.0, 0.0], [1.0, 0.05], [0.0, 1.0]
+    rows = [(5, one, 1), (5, far, 1), (3, two, 1), (3, two, 1), (None, far, 1), (None, [-1.0, 0.0], 1), (7, far, 2)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = sorted((tuple(r) for r in similar_vectors(table).collect()), key=str)
+    want = [(5, 2, 3, False), (5, 1, 5, True), (3, 2, 3, True), (3, 2, 3, True), (None, 1, 5, False), (None, 0, None, False), (7, 0, 7, True)]
+    assert got == sorted(want, key=str)
+
+
 def test_pairs_between_two_sets():
     rng = np.random.default_rng(4)
     one = rng.normal(size=(300, 6))
