@@ -177,14 +177,16 @@ def nearest_rows(
     The score is the cosine in double precision; ties go to the smaller id. The
     other rows are the candidates. Equal vectors share a node of the graph, and each
     of them can be found. Vectors without a direction take no part; vectors of
-    different lengths never meet. Ids are whole numbers, without repeats.
+    different lengths never meet. Ids are whole numbers. Repeated rows count once,
+    and an id with several vectors counts with its best match.
     """
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
-    rows = rows.where(comparable("vector") & F.col("vec_id").isNotNull())
+    rows = rows.where(comparable("vector") & F.col("vec_id").isNotNull()).distinct()
     # A node's smallest ids are all of its rows that a result can need.
     copies = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     first = rows.withColumn("copy", copies).where(F.col("copy") <= found + 1)
-    first = first.withColumn("node", F.min("vec_id").over(Window.partitionBy("vector")))
+    first = first.withColumn("row", F.monotonically_increasing_id())
+    first = first.withColumn("node", F.min("row").over(Window.partitionBy("vector"))).drop("row")
     first = materialize(first, "rows")
     nodes = materialize(first.where("copy = 1").select("node", F.pandas_udf(_directions, "binary")("vector").alias("direction")), "nodes")
     named = first.where("copy = 1").select("vector", "node")
@@ -200,6 +202,7 @@ def nearest_rows(
     scored = ends.select("query", "near", score("asked", "vector").alias("score"))
     pairs = asked.join(scored, asked["node"] == scored["query"]).select("query_id", "near", "score")
     pairs = pairs.join(first.select(F.col("node").alias("near"), "vec_id"), "near").where("vec_id <> query_id")
+    pairs = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= found)
 

@@ -33,6 +33,12 @@ def test_odd_vectors_exactly(spark):
     assert nearest_rows(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_and_ids(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (1, [0.0, 1.0]), (2, [0.0, 1.0]), (None, [1.0, 0.0])]
+    got = nearest_rows(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
+    assert sorted((r.query_id, r["rank"], r.vec_id, round(r.score, 6)) for r in got.collect()) == [(0, 1, 1, 0.707107), (0, 2, 2, 0.0)]
+
+
 def test_recall_over_many_groups(spark, data_root, monkeypatch):
     """With groups far smaller than the table, the graph has to be refined to find neighbours."""
     monkeypatch.setattr(neighbours, "GROUP_ROWS", 300)
