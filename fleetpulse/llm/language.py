@@ -31,7 +31,7 @@ CHAIN = 64
 RUN = 16
 TABLE_BITS = 16
 # Bytes of text scored at a time; bounds a task's memory.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 EPOCHS = 6
 CHAINS_PER_STEP = 1_000
 RATE = 0.5
