@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.batches import text_udf
 from fleetpulse.llm.sampling import bounded_sample
 from fleetpulse.sources.tables import read_table
 
@@ -267,7 +268,7 @@ def learn_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def language(text: str, model: Model) -> Column:
     """``struct<lang, score>`` of text column ``text``, as :func:`predict` gives it."""
 
-    @F.pandas_udf("lang string, score double")
+    @text_udf("lang string, score double")
     def of(texts: pd.Series) -> pd.DataFrame:
         return predict(texts, model)
 

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.batches import text_udf
 from fleetpulse.sources.tables import read_table
 
 # Names of licences, with their labels.
@@ -136,7 +137,7 @@ def scan(text: str | None) -> tuple[int, list[dict], bool | None]:
 def licenses(text: str) -> Column:
     """``struct<n_words, found, accepted>`` of text column ``text``, as :func:`scan` gives it; null is empty text."""
 
-    @F.pandas_udf(FOUND)
+    @text_udf(FOUND)
     def of(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([scan(t) for t in texts], columns=["n_words", "found", "accepted"]).astype({"accepted": object})
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetpulse.llm.batches import limit_batches
 from fleetpulse.llm.vocabulary import vocabulary_file
 from fleetpulse.plans.publish import materialize
 from fleetpulse.sources.tables import read_table
@@ -223,6 +224,7 @@ def token_pieces(
     schema = T.StructType([T.StructField("doc_id", docs.schema[doc_id].dataType)])
     schema = T.StructType(schema.fields + T.StructType.fromDDL("piece int, start long, length long, ids binary").fields)
     names = schema.fieldNames()
+    limit_batches()
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(cut, schema)
 
 

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.batches import text_udf
 from fleetpulse.llm.components import connected_components
 from fleetpulse.plans.publish import materialize
 from fleetpulse.sources.tables import read_table
@@ -60,7 +61,7 @@ def text_fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 def fingerprint(text: str, words: int = SHINGLE_WORDS) -> Column:
     """SimHash of text column ``text`` as a signed 64-bit number."""
 
-    @F.pandas_udf("long")
+    @text_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         codes = np.fromiter((text_fingerprint(t, words) for t in texts), np.uint64, len(texts))
         return pd.Series(codes.view(np.int64))
