@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.plans import alerts, enrichment, fleet, streams, windows
+from fleetpulse.plans import alerts, enrichment, fleet, reports, streams, windows
 from fleetpulse.session import build_session
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -61,6 +61,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top_anomalous_cars": windows.top_anomalous_cars,
     "readings_to_anomalies": windows.readings_to_anomalies,
     "car_trips": windows.car_trips,
+    "incidents": reports.incidents,
+    "daily_mileage": reports.daily_mileage,
+    "fleet_audit": reports.fleet_audit,
     "stream_enrich": streams.stream_enrich,
     "stream_enrich_resume": streams.stream_enrich_resume,
     "fleet_refresh_restart": streams.fleet_refresh_restart,

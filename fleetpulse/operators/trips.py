@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.alerts import DEFAULT_LIMITS, DrivingLimits, alert_rule
@@ -12,50 +12,43 @@ from fleetpulse.operators.lag import DEFAULT_BUCKET_SECONDS
 TRIP_GAP_SECONDS = 60
 
 
-def trip_summaries(
-    readings: DataFrame,
-    gap_seconds: int = TRIP_GAP_SECONDS,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    limits: DrivingLimits = DEFAULT_LIMITS,
+def car_key() -> list[Column]:
+    """Columns ``_null_rank`` and ``_key``, never NULL, that tell cars apart; NULL is one car."""
+    return [
+        F.when(F.col("car_id").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("_null_rank"),
+        F.coalesce(F.col("car_id"), F.lit(0).cast("long")).alias("_key"),
+    ]
+
+
+def run_starts(
+    timed: DataFrame, keys: list[str], gap_seconds: int, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
-    """One row per trip: start, end, readings, average and top speed, and threshold alerts.
+    """Add ``_start``: when the run of rows that a row belongs to began.
 
-    Per car (NULL car_id is one car), readings with an event time are taken in
-    time order; the car's first reading, and every reading more than
-    ``gap_seconds`` after the one before, starts a trip. Readings at the same
-    time stay in one trip; repeated messages count each time.
+    Rows with equal ``keys`` (never NULL) are taken in order of ``_t``, in
+    microseconds; a gap of more than ``gap_seconds`` begins a new run.
 
-    One window pass per (car, hour bucket) finds the trip starts inside each
-    bucket and, for every reading, the latest of them at or before it. Whether
-    a bucket's first reading starts a trip, and which trip the readings before
-    the bucket's first inner start belong to, depends on the car's earlier
-    buckets: a table with one row per (car, bucket) settles that, and is
-    joined back on the keys the data is already partitioned by. No step holds
-    one car's readings in one task, and the per-trip totals aggregate
-    partially before their shuffle.
+    One window pass per (keys, hour bucket) finds the starts inside each
+    bucket and, for every row, the latest of them at or before it. Whether
+    a bucket's first row starts a run, and which run the rows before the
+    bucket's first inner start belong to, depends on the earlier buckets: a
+    table with one row per (keys, bucket) settles that, and is joined back on
+    the columns the data is already partitioned by. No step holds all rows of
+    one key in one task.
     """
     gap = F.lit(gap_seconds * 1_000_000)
-    group = ["_null_rank", "_key", "_bucket"]
-    timed = readings.where(F.col("event_time").isNotNull()).select(
-        "car_id",
-        "event_time",
-        "speed",
-        alert_rule(limits).alias("_alert"),
-        F.unix_micros("event_time").alias("_t"),
-        F.when(F.col("car_id").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("_null_rank"),
-        F.coalesce(F.col("car_id"), F.lit(0).cast("long")).alias("_key"),
-        F.coalesce(F.floor(F.unix_seconds("event_time") / F.lit(bucket_seconds)), F.lit(0).cast("long")).alias("_bucket"),
-    )
+    group = [*keys, "_bucket"]
+    bucket = F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000))
     in_bucket = Window.partitionBy(*group).orderBy("_t")
     so_far = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag("_t").over(in_bucket)
     local = (
-        timed.withColumn("_prev", prev)
-        # Trip starts after the bucket's first reading; the first reading is settled below.
+        timed.withColumn("_bucket", F.coalesce(bucket, F.lit(0).cast("long")))
+        .withColumn("_prev", F.lag("_t").over(in_bucket))
+        # Starts after the bucket's first row; the first row is settled below.
         .withColumn("_inner", F.when(F.col("_prev").isNotNull() & (F.col("_t") - F.col("_prev") > gap), F.col("_t")))
         .withColumn("_latest_inner", F.max("_inner").over(so_far))
     )
-    across = Window.partitionBy("_null_rank", "_key").orderBy("_bucket")
+    across = Window.partitionBy(*keys).orderBy("_bucket")
     buckets = (
         local.groupBy(*group)
         .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.max("_inner").alias("_last_inner"))
@@ -64,18 +57,38 @@ def trip_summaries(
             "_first_start",
             F.when(F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap), F.col("_first")),
         )
-        # The latest trip start up to each bucket's end; the carry is that of the buckets before.
+        # The latest start up to each bucket's end; the carry is that of the buckets before.
         .withColumn("_latest", F.coalesce("_last_inner", "_first_start"))
         .withColumn("_carry", F.max("_latest").over(across.rowsBetween(Window.unboundedPreceding, -1)))
         .select(*group, "_first_start", "_carry")
     )
-    assigned = local.join(buckets, group).select(
+    start = F.coalesce("_latest_inner", "_first_start", "_carry").alias("_start")
+    return local.join(buckets, group).select(*timed.columns, start)
+
+
+def trip_summaries(
+    readings: DataFrame,
+    gap_seconds: int = TRIP_GAP_SECONDS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    limits: DrivingLimits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """One row per trip: start, end, readings, average and top speed, and threshold alerts.
+
+    Per car (NULL car_id is one car), readings with an event time are taken in
+    time order; the car's first reading, and every reading more than
+    ``gap_seconds`` after the one before, starts a trip. Readings at the same
+    time stay in one trip; repeated messages count each time. The split is that of :func:`run_starts`,
+    and the per-trip totals aggregate partially before their shuffle.
+    """
+    timed = readings.where(F.col("event_time").isNotNull()).select(
         "car_id",
         "event_time",
         "speed",
-        "_alert",
-        F.coalesce("_latest_inner", "_first_start", "_carry").alias("_trip"),
+        alert_rule(limits).alias("_alert"),
+        F.unix_micros("event_time").alias("_t"),
+        *car_key(),
     )
+    assigned = run_starts(timed, ["_null_rank", "_key"], gap_seconds, bucket_seconds).withColumnRenamed("_start", "_trip")
     totals = assigned.groupBy("car_id", "_trip").agg(
         F.max("event_time").alias("trip_end"),
         F.count(F.lit(1)).alias("readings"),

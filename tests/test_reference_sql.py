@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetpulse.plans import alerts, enrichment, fleet, windows
+from fleetpulse.plans import alerts, enrichment, fleet, reports, windows
 
 from helpers import duck_connection, duck_rows, rows_of
 
@@ -55,6 +55,9 @@ CASES = [
     (windows.top_anomalous_cars, windows.TOP_ANOMALOUS_CARS_SQL),
     (windows.readings_to_anomalies, windows.READINGS_TO_ANOMALIES_SQL),
     (windows.car_trips, windows.CAR_TRIPS_SQL),
+    (reports.incidents, reports.INCIDENTS_SQL),
+    (reports.daily_mileage, reports.DAILY_MILEAGE_SQL),
+    (reports.fleet_audit, reports.FLEET_AUDIT_SQL),
 ]
 
 
