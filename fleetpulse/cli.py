@@ -68,6 +68,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_enrich_resume": streams.stream_enrich_resume,
     "fleet_refresh_restart": streams.fleet_refresh_restart,
     "stream_alerts": streams.stream_alerts,
+    "car_status": streams.car_status,
     "stream_alerts_resume": streams.stream_alerts_resume,
     "stream_readings_to_alerts": streams.stream_readings_to_alerts,
     "stream_sliding_averages": streams.stream_sliding_averages,

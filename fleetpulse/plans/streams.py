@@ -21,9 +21,9 @@ from fleetpulse.operators.dimensions import distinct_cars
 from fleetpulse.operators.windows import lagged_averages, sliding_averages
 from fleetpulse.operators.anomalies import anomalies
 from fleetpulse.plans import inputs
-from fleetpulse.plans.alerts import THRESHOLD_ALERTS_SQL
+from fleetpulse.plans.alerts import ALERT_WHERE_SQL, THRESHOLD_ALERTS_SQL
 from fleetpulse.plans.enrichment import ENRICH_READINGS_SQL, READINGS_TO_ALERTS_SQL
-from fleetpulse.plans.inputs import DECODED_ENRICHED_SQL, output
+from fleetpulse.plans.inputs import DECODED_ENRICHED_SQL, ENRICHED_COLUMNS_SQL, output
 from fleetpulse.plans.publish import materialize, run_topic
 from fleetpulse.plans.windows import ANOMALIES_SQL, SLIDING_AVERAGES_SQL
 from fleetpulse.schemas import (
@@ -36,10 +36,11 @@ from fleetpulse.schemas import (
     READINGS_TOPIC,
     WINDOW_AVERAGE_FIELDS,
 )
-from fleetpulse.session import fresh_folder
+from fleetpulse.session import fresh_folder, table_folder
 from fleetpulse.sources.tables import read_written, write_table
 from fleetpulse.sources.topics import Topic, append_dump, dump_slices, read_topic, write_topic
 from fleetpulse.streaming import queries as sq
+from fleetpulse.streaming.board import board_writer, read_board
 from fleetpulse.streaming.control import run_available
 
 # Parts in which a dump is replayed as a stream.
@@ -176,6 +177,26 @@ def stream_alerts_resume(spark: SparkSession, folder: str) -> DataFrame:
     return output(_batch_rows(spark, rows, ENRICHED_FIELDS))
 
 
+def car_status(spark: SparkSession, folder: str, location: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Every car's newest enriched reading and whether it is an alert, kept as a board by a stream.
+
+    The board lies at ``location``, by default the published table ``car_status``.
+    Pass the same ``location`` and ``checkpoint`` to go on from an earlier run.
+    """
+    inputs.start(spark)
+    location = location or table_folder(spark, "car_status")
+    checkpoint = checkpoint or fresh_folder(spark, "checkpoint-car-status")
+    run_available(board_writer(spark, inputs.enriched_topic(folder), location, checkpoint))
+    return output(read_board(spark, location))
+
+
+CAR_STATUS_SQL = f"""
+SELECT {ENRICHED_COLUMNS_SQL}, coalesce({ALERT_WHERE_SQL}, false) AS alerting
+FROM ({DECODED_ENRICHED_SQL}) WHERE car_id IS NOT NULL AND event_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY car_id ORDER BY event_time DESC, "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+
 def stream_readings_to_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Enrichment stream publishing enriched messages, chained to an alert stream reading them."""
     inputs.start(spark)
