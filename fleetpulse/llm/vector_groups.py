@@ -34,14 +34,16 @@ RADII = (1.0, 0.5, 0.25, 0.125)
 # Vectors tried as centres together, and distances held at a time.
 TRIED = 256
 DISTANCES = 4_000_000
-SLACK = 1e-9
+# Rounded cosines of almost parallel vectors can put them this much closer or further apart.
+SLACK = 1e-6
 
 
 class Level(NamedTuple):
-    """Nodes: their centres, covering radii, and where their children start in the next level."""
+    """Nodes: their centres, covering radii, numbers of vectors, and where their children start in the next level."""
 
     centres: np.ndarray
     radii: np.ndarray
+    sizes: np.ndarray
     children: np.ndarray
 
 
@@ -82,9 +84,9 @@ def cover_tree(rows: np.ndarray) -> list[Level]:
             below = [_cover(rows, g, radius) if len(g) > 1 else [g] for g in groups]
         else:
             below = [np.split(g, len(g)) for g in groups]
-        levels.append(Level(centres, radii, np.cumsum([0, *map(len, below)])))
+        levels.append(Level(centres, radii, np.array([*map(len, groups)]), np.cumsum([0, *map(len, below)])))
         groups = [g for part in below for g in part]
-    levels.append(Level(np.concatenate(groups), np.zeros(len(rows)), np.arange(0)))
+    levels.append(Level(np.concatenate(groups), np.zeros(len(rows)), np.ones(len(rows), int), np.arange(0)))
     return levels
 
 
@@ -114,7 +116,7 @@ def linked_pairs(one: np.ndarray, two: np.ndarray | None, least_cosine: float):
                     close &= part[:, None] < downs if last else part[:, None] <= downs
                     if not last:
                         # A node with a single vector has no pair within itself.
-                        close &= (part[:, None] != downs) | (a.radii[part, None] > 0)
+                        close &= (part[:, None] != downs) | (a.sizes[part, None] > 1)
                 if last:
                     i, j = np.nonzero(close)
                     if len(i):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fleetpulse.llm import vector_groups
 from fleetpulse.llm.vector_groups import embedding_groups, linked_pairs, similar_vectors
+from fleetpulse.llm.vectors import unit_rows
 
 
 def expected(ids, vectors, labels):
@@ -74,6 +76,21 @@ def test_pairs_between_two_sets():
     assert got == {(int(i), int(j)) for i, j in zip(*np.nonzero(one @ two.T >= 0.98), strict=True)}
 
 
+@pytest.mark.parametrize("least_cosine", [0.98, 1 - 1e-12])
+def test_parallel_vectors_are_linked(least_cosine):
+    """Rounding can put a vector and its double, or one differing in a last bit, at distance 0."""
+    rng = np.random.default_rng(5)
+    one = rng.normal(size=(500, 64)).astype(np.float32)
+    nearly = one.copy()
+    nearly[:, 0] = np.nextafter(nearly[:, 0], np.float32(np.inf))
+    for other in (2 * one, 3 * one, nearly):
+        rows = unit_rows(pd.Series([*one, *other]))
+        got = {(int(i), int(j)) for a, b in linked_pairs(rows, None, least_cosine) for i, j in zip(a, b, strict=True)}
+        assert {(min(p), max(p)) for p in got} == {(i, i + 500) for i in range(500)}
+        alone = [sum(len(a) for a, _ in linked_pairs(rows[[i, i + 500]], None, least_cosine)) for i in range(500)]
+        assert alone == [1] * 500
+
+
 def test_embedding_groups(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/embeddings.parquet").collect()
     got = sorted(tuple(r) for r in embedding_groups(spark, sf001).collect())
