@@ -32,9 +32,15 @@ JOBS = 5
 SHARPEST = 8.0
 
 
-def word_count(text: str = "text") -> Column:
-    """Words of text column ``text``; 0 for null."""
-    return F.coalesce(F.regexp_count(F.col(text), F.lit(r"\S+")), F.lit(0)).cast("long")
+def token_estimate(text: str = "text") -> Column:
+    """About how many tokens text column ``text`` has, with or without spaces; 0 for null.
+
+    Counts ASCII letters in fours, digits in pairs and every sign, and of other
+    characters the bytes beyond their first.
+    """
+    body = F.col(text)
+    pieces = F.regexp_count(body, F.lit(r"[A-Za-z]{1,4}+|[0-9]{1,2}+|[\p{Punct}]"))
+    return F.coalesce(pieces + F.octet_length(body) - F.char_length(body), F.lit(0)).cast("long")
 
 
 def exponent(shares: DataFrame, max_repeats: float, target_entropy: float | None, budget: float | None) -> float:
@@ -132,7 +138,7 @@ def mix_sources(
 
     ``epoch`` counts a row's copies from 0. Reading the mix in order of
     ``position`` (0 to 1) meets every source at its weight throughout.
-    ``tokens`` measures a row; by default the words of ``text``. Without a
+    ``tokens`` measures a row; by default :func:`token_estimate` does. Without a
     ``budget`` in tokens, every row is taken at least once; with one, sources over
     their budget give a random part. Rows with a null source are a source of their own,
     and repeated rows count and stay like others. Columns of ``docs`` called ``epoch`` or
@@ -141,7 +147,7 @@ def mix_sources(
     docs = docs.drop("epoch", "position")
     columns = docs.columns
     sizes = docs.select(
-        F.col(source).alias("source"), F.xxhash64(key).alias("key"), (word_count() if tokens is None else tokens).alias("tokens")
+        F.col(source).alias("source"), F.xxhash64(key).alias("key"), (token_estimate() if tokens is None else tokens).alias("tokens")
     )
     sizes = materialize(sizes, "sizes")
     budgets = materialize(source_budgets(sizes, max_repeats, target_entropy, budget), "budgets")

@@ -64,6 +64,14 @@ def test_repeated_rows_and_empty_tables(spark, docs):
     assert mix_sources(docs.where("source = 'empty'")).count() == 2
 
 
+def test_texts_without_spaces_count_in_full(spark):
+    """Sources of equal size in tokens stay as they are, whatever separates their words."""
+    texts = {"spaced": "word " * 10, "joined": "word" * 10, "chinese": "\u5b57" * 5, "digits": "12" * 10}
+    rows = [(n, source, text) for source, text in texts.items() for n in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    assert taken(mix_sources(docs)) == dict.fromkeys(texts, 50)
+
+
 def test_runs_without_python_workers(docs):
     plan = mix_sources(docs.withColumn("n", F.lit(1)))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Pandas" not in plan
