@@ -20,14 +20,17 @@ from fleetpulse.llm.vocabulary import vocabulary_file
 from fleetpulse.plans.publish import materialize
 from fleetpulse.sources.tables import read_table
 
-# Smallest share of a document's words that its language must have.
-LEAST_SHARE = 0.4
+# Smallest mean probability of the words' own languages.
+LEAST_SURE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters, and those in which no language has ``LEAST_SHARE`` of the words."""
+    """Drop documents without letters, and those whose words belong to no language by at least ``LEAST_SURE``.
+
+    Texts that mix languages stay, however evenly.
+    """
     found = docs.withColumn("_found", language("text", learn_languages(docs)))
-    return found.where((F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= LEAST_SHARE)).drop("_found")
+    return found.where((F.col("_found.lang") != UNDETERMINED) & (F.col("_found.sure") >= LEAST_SURE)).drop("_found")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -228,22 +228,27 @@ def _blocks(texts: pd.Series) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
 
 
 def predict(texts: pd.Series, model: Model) -> pd.DataFrame:
-    """``lang`` and ``score`` (its share of the words) per text; ``und`` and 0 for a text without letters."""
+    """``lang``, ``score`` (its share of the words) and ``sure`` per text; ``und`` and 0 for a text without letters.
+
+    ``sure`` is the mean probability of each word's own likeliest language, high also where languages switch.
+    """
     if not model.languages:
-        return pd.DataFrame({"lang": UNDETERMINED, "score": 0.0}, index=range(len(texts)))
-    totals = np.zeros((len(texts), len(model.languages)))
+        return pd.DataFrame({"lang": UNDETERMINED, "score": 0.0, "sure": 0.0}, index=range(len(texts)))
+    totals, sure = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
     for block, starts, rows in _blocks(texts):
         words = words_of(block)
         part = np.searchsorted(starts, words.starts, "right") - 1
         chances = word_chances(words, part, model)
         for i in range(len(model.languages)):
             totals[:, i] += np.bincount(rows[part], chances[:, i], len(texts))
+        sure += np.bincount(rows[part], chances.max(axis=1), len(texts))
     count = totals.sum(axis=1)
     known = np.array([n > 0 and (t.isascii() or any(map(str.isalpha, t))) for n, t in zip(count, texts, strict=True)], bool)
     best = totals.argmax(axis=1)
     names = np.array([*model.languages, UNDETERMINED], dtype=object)
-    share = np.divide(totals.max(axis=1), count, out=np.zeros(len(texts)), where=count > 0)
-    return pd.DataFrame({"lang": names[np.where(known, best, -1)], "score": np.where(known, np.minimum(share, 1), 0.0)})
+    shares = [np.divide(x, count, out=np.zeros(len(texts)), where=count > 0) for x in (totals.max(axis=1), sure)]
+    score, sure = (np.where(known, np.minimum(share, 1), 0.0) for share in shares)
+    return pd.DataFrame({"lang": names[np.where(known, best, -1)], "score": score, "sure": sure})
 
 
 def label_words(text: str, model: Model) -> list[tuple[str, str, float]]:
@@ -266,9 +271,9 @@ def learn_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def language(text: str, model: Model) -> Column:
-    """``struct<lang, score>`` of text column ``text``, as :func:`predict` gives it."""
+    """``struct<lang, score, sure>`` of text column ``text``, as :func:`predict` gives it."""
 
-    @text_udf("lang string, score double")
+    @text_udf("lang string, score double, sure double")
     def of(texts: pd.Series) -> pd.DataFrame:
         return predict(texts, model)
 

@@ -30,6 +30,20 @@ def test_pipeline(spark, sf001):
     assert re.sub(r"\s+", "", texts[one]).startswith(re.sub(r"\s+", "", decoded.decode(ids[:-1].tolist())))
 
 
+def test_evenly_mixed_languages_are_kept(spark, sf001):
+    """Texts joined from documents in every language, a passage of each."""
+    source = spark.read.parquet(f"{sf001}/documents.parquet")
+    parts = {}
+    for r in source.where("length(text) > 400").orderBy("doc_id").collect():
+        parts.setdefault(r.lang, []).append(r.text[:400])
+    assert len(parts) >= 3
+    mixed = [(-1 - i, " ".join(texts)) for i, texts in enumerate(zip(*parts.values(), strict=False))][:20]
+    rows = spark.createDataFrame(mixed, "doc_id long, text string")
+    docs = source.unionByName(rows, allowMissingColumns=True)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sf001).where("doc_id < 0")
+    assert kept.count() == len(mixed) > 0
+
+
 def test_odd_rows_and_an_empty_table(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").limit(100)
     for rows in (docs, docs.limit(0)):
