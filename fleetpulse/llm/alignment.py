@@ -16,6 +16,7 @@ import base64
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.batches import limit_batches
-from fleetpulse.llm.packing import token_ids
+from fleetpulse.llm.packing import encoder, token_ids
 from fleetpulse.llm.vocabulary import vocabulary_file
 from fleetpulse.plans.publish import materialize
 from fleetpulse.sources.tables import read_table
@@ -33,6 +34,8 @@ from fleetpulse.sources.tables import read_table
 # Characters aligned at a time, and pairs whose counts every task gets.
 SLICE_CHARACTERS = 1_500_000
 COMMON_PAIRS = 200_000
+# Longer units may hold very long white space, which needs care.
+LONG_UNIT = 5000
 # A space inside the text and behind a character that isn't white space: no token of either tokenizer goes across its front.
 UNIT_BORDER = re.compile(r"(?<=\S) (?!\Z)")
 # What stands before an id in a document's groups: nothing, another group, another token, the other tokenizer.
@@ -67,10 +70,9 @@ def _numbers(size: int) -> pa.Array:
 
 
 def _lists(rows: list) -> pa.ListArray:
-    """Like ``pa.array`` for lists of ids, without a look at every id."""
+    """Like ``pa.array``, faster for many short lists of ids."""
     offsets = np.cumsum([0] + [len(row) for row in rows])
-    flat = np.concatenate([np.asarray(row, np.int32) for row in rows] or [np.empty(0, np.int32)])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.fromiter(chain.from_iterable(rows), np.int32, offsets[-1])))
 
 
 def _spelled(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
@@ -115,7 +117,8 @@ def align_texts(texts: list[str | None], vocabulary: str, model: str) -> pa.Stru
     doc = np.repeat(np.arange(len(texts)), [len(units) for units in split])
     units = pa.array([unit for units in split for unit in units], pa.string()).dictionary_encode()
     different, unit = units.dictionary.to_pylist(), units.indices.to_numpy()
-    lists_a = _lists([token_ids(" " + text, vocabulary) for text in different])
+    encode = encoder(vocabulary).encode_ordinary
+    lists_a = _lists([encode(" " + text) if len(text) < LONG_UNIT else token_ids(" " + text, vocabulary) for text in different])
     lists_b = _lists(pieces.encode(different, num_threads=1))
 
     # Texts that a tokenizer doesn't spell out again have no tokens.
