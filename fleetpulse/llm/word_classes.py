@@ -139,17 +139,27 @@ def _x_log_x(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def best_class(pairs: np.ndarray, own: int, after: np.ndarray, before: np.ndarray, itself: int) -> int:
+class Neighbours(NamedTuple):
+    """How often each class follows and precedes an item, and how often the item follows itself."""
+
+    after: np.ndarray
+    before: np.ndarray
+    itself: int
+
+    def count_in(self, pairs: np.ndarray, own: int, times: int) -> None:
+        """Add the item's pairs to the counts of class ``own``, or take them out with ``times`` -1."""
+        pairs[own] += times * self.after
+        pairs[:, own] += times * self.before
+        pairs[own, own] += times * self.itself
+
+
+def best_class(rest: np.ndarray, own: int, item: Neighbours) -> int:
     """The class in which an item makes the corpus most likely, all else being equal.
 
-    ``pairs`` counts class pairs with the item in class ``own``. ``after`` and ``before``
-    are the classes that follow and precede it, ``itself`` is how often it follows itself.
-    The last class is the end of a text and takes no items.
+    ``rest`` counts class pairs without those of the item, which is in class ``own``. The
+    last class is the end of a text and takes no items.
     """
-    rest = pairs.copy()
-    rest[own] -= after
-    rest[:, own] -= before
-    rest[own, own] -= itself
+    after, before, itself = item
     follows, leads = np.flatnonzero(after), np.flatnonzero(before)
     old, new = rest[:, follows], rest[leads]
     gain = (_x_log_x(old + after[follows]) - _x_log_x(old)).sum(axis=1)
@@ -165,22 +175,27 @@ def best_class(pairs: np.ndarray, own: int, after: np.ndarray, before: np.ndarra
 
 
 def exchange(contexts: DataFrame, pairs: np.ndarray, class_of: np.ndarray, turn: int) -> dict[int, int]:
-    """New classes of the items that a sweep moves: every other one, by turns."""
+    """New classes of the items that a sweep moves: every other one, by turns.
+
+    Each task sees its own moves at once, and those of other tasks in the next sweep.
+    """
     known = contexts.sparkSession.sparkContext.broadcast((pairs, class_of))
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, class_of = known.value
+        pairs, class_of = (x.copy() for x in known.value)
         for batch in batches:
             moved = []
             for item, around in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 other, count = (column.to_numpy() for column in around.values.flatten())
                 follows, other = other >= 0, np.where(other >= 0, other, -1 - other)
                 itself = other == item
-                after, before = (
-                    np.bincount(class_of[other[side]], count[side], len(pairs)) for side in (follows & ~itself, ~follows & ~itself)
-                )
-                best = best_class(pairs, class_of[item], after, before, count[follows & itself].sum())
-                if best != class_of[item]:
+                sides = (np.bincount(class_of[other[s]], count[s], len(pairs)) for s in (follows & ~itself, ~follows & ~itself))
+                neighbours, own = Neighbours(*sides, count[follows & itself].sum()), class_of[item]
+                neighbours.count_in(pairs, own, -1)
+                best = best_class(pairs, own, neighbours)
+                neighbours.count_in(pairs, best, 1)
+                if best != own:
+                    class_of[item] = best
                     moved.append((item, best))
             columns = np.array(moved, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["item", "class"])

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fleetpulse.llm.word_classes import END, best_class, document_scores, learn_classes, scored_texts
+from fleetpulse.llm.word_classes import END, Neighbours, best_class, document_scores, learn_classes, scored_texts
 
 
 def sentences(rng, count):
@@ -48,7 +48,9 @@ def test_best_class_against_trying_all():
         others = np.arange(words) != item
         after = np.bincount(class_of[others], counts[item][others], classes + 1)
         before = np.bincount(class_of[others], counts[:, item][others], classes + 1)
-        best = best_class(pairs_with(class_of), class_of[item], after, before, counts[item, item])
+        rest, neighbours = pairs_with(class_of), Neighbours(after, before, counts[item, item])
+        neighbours.count_in(rest, class_of[item], -1)
+        best = best_class(rest, class_of[item], neighbours)
         tried = [likelihood(pairs_with(np.where(others, class_of, k))) for k in range(classes)]
         assert tried[best] == pytest.approx(max(tried))
         moved += best != class_of[item]
