@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 # Writing: timestamps as UTC with milliseconds and a trailing Z.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC"}
 # Reading: Spark's ISO-8601 parser (any fraction digits, offsets); times without
-# an offset are read as UTC.
-DECODE_OPTIONS = {"timeZone": "UTC"}
+# an offset are read as UTC. Only standard JSON is accepted.
+DECODE_OPTIONS = {"timeZone": "UTC", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 # JSON number kinds a VARIANT reports for whole numbers.
@@ -36,11 +36,12 @@ def decode_values(messages: DataFrame, schema: T.StructType, keep: Sequence[str]
     # As the only element of an array, an object followed by anything is malformed or not alone.
     listed = F.concat(F.lit("["), text, F.lit("]"))
     parsed = F.from_json(listed, T.ArrayType(schema), DECODE_OPTIONS)
-    quick = F.when(F.size(parsed) == 1, parsed[0])
     quoted = [f.name for f in schema.fields if isinstance(f.dataType, (T.StringType, T.TimestampType))]
     unquoted = rf'\\|"({"|".join(quoted)})"\s*:\s*[^"\sn]' if quoted else "^$"
-    row = F.when(text.rlike(unquoted), _typed_row(F.try_parse_json(listed), schema)).otherwise(quick)
-    return messages.select(*keep, row.alias("_m")).select(*keep, *[F.col(f"_m.{f.name}").alias(f.name) for f in schema.fields])
+    rows = F.when(text.rlike(unquoted), F.array(_typed_row(F.try_parse_json(listed), schema))).otherwise(parsed)
+    # Filters on the fields aren't moved below explode, so each message is parsed once, not once for each use of a field.
+    decoded = messages.select(*keep, F.explode(F.array(rows)).alias("_m"))
+    return decoded.select(*keep, *[F.when(F.size("_m") == 1, F.col("_m")[0][f.name]).alias(f.name) for f in schema.fields])
 
 
 def _typed_field(item: Column, data_type: T.DataType) -> Column:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from math import gcd
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.lag import DEFAULT_BUCKET_SECONDS, lag_values
@@ -11,6 +13,8 @@ from fleetpulse.schemas import AVERAGE_FIELDS, LAG_FIELDS
 # The detector's sliding windows: 10 seconds long, one starting every second.
 WINDOW_SIZE = "10 seconds"
 WINDOW_SLIDE = "1 second"
+# Window starts of one car that are computed together.
+STRETCH_SLIDES = 600
 TRAILING_SECONDS = 10
 # Trailing frames are computed per car and time bucket; rows in a bucket's last
 # TRAILING_SECONDS are copied into the next bucket as context.
@@ -45,38 +49,41 @@ def window_averages(
     exactly one (tumbling). A reading with a NULL event time falls in none;
     empty windows give no row; averages skip NULLs.
 
-    Each reading is expanded into the starts of its windows with integer
-    arithmetic on epoch microseconds, then grouped by (car, start): the hot
-    car is spread over many keys, and partial aggregation runs before the
-    shuffle. (This plan, unlike ``F.window``'s sliding expansion, lets Spark
-    reuse the shuffle when the windows feed two branches, as the lags do.)
+    Readings are first summed per car and pane, the longest span of which windows
+    are made (a second, for the defaults), so about one row per car and
+    second is shuffled, however often a car reports. Panes are then dealt by car
+    and stretch of time, where they are combined into windows without another
+    shuffle; a pane near a border goes to both stretches. So the hot car is spread over many tasks.
     """
     size_us = _duration_micros(size)
     slide_us = _duration_micros(slide) if slide else size_us
-    per_reading = -(-size_us // slide_us)
-    micros = F.unix_micros("event_time")
-    last_start = micros - F.pmod(micros, F.lit(slide_us))
-    starts = (
-        F.explode(F.sequence(last_start - F.lit((per_reading - 1) * slide_us), last_start, F.lit(slide_us)))
-        if per_reading > 1
-        else last_start
-    )
-    expanded = readings.where(F.col("event_time").isNotNull()).select(
-        "car_id", "gear", "speed", "rpm", micros.alias("_micros"), starts.alias("_start")
-    )
-    if size_us % slide_us:
-        expanded = expanded.where(F.col("_start") + F.lit(size_us) > F.col("_micros"))
-    aggs = ([F.count(F.lit(1)).alias("readings")] if with_count else []) + _averages()
-    return (
-        expanded.groupBy("car_id", "_start")
-        .agg(*aggs)
-        .select(
-            "car_id",
-            F.timestamp_micros("_start").alias("window_start"),
-            F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
-            *(["readings"] if with_count else []),
-            *AVERAGE_FIELDS,
-        )
+    fields = ("gear", "speed", "rpm")
+    timed = readings.where(F.col("event_time").isNotNull()).withColumn("_micros", F.unix_micros("event_time"))
+    sums = [F.count(F.lit(1)).alias("readings"), *[F.sum(c).alias(c) for c in fields], *[F.count(c).alias(f"n_{c}") for c in fields]]
+
+    def begin(time: str, step: int) -> Column:
+        return F.col(time) - F.pmod(time, F.lit(step))
+
+    if slide_us >= size_us:
+        inside = timed.where(F.pmod("_micros", F.lit(slide_us)) < size_us)
+        windows = inside.groupBy("car_id", begin("_micros", slide_us).alias("_start")).agg(*sums)
+    else:
+        panes = timed.groupBy("car_id", begin("_micros", gcd(size_us, slide_us)).alias("_pane")).agg(*sums)
+        starts = {"_last": begin("_pane", slide_us), "_first": F.lit(slide_us - size_us) + F.col("_pane")}
+        starts["_first"] -= F.pmod(starts["_first"], F.lit(slide_us))
+        stretch_us = max(STRETCH_SLIDES * slide_us, size_us)
+        stretches = F.array_distinct(F.array(*[F.floor(start / F.lit(stretch_us)) for start in starts.values()]))
+        dealt = panes.withColumns({**starts, "_stretch": F.explode(stretches)}).repartition("car_id", "_stretch")
+        dealt = dealt.withColumn("_start", F.explode(F.sequence("_first", "_last", F.lit(slide_us))))
+        dealt = dealt.where(F.floor(F.col("_start") / F.lit(stretch_us)) == F.col("_stretch"))
+        added = [F.sum(c).alias(c) for c in ("readings", *fields, *[f"n_{c}" for c in fields])]
+        windows = dealt.groupBy("car_id", "_stretch", "_start").agg(*added)
+    return windows.select(
+        "car_id",
+        F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
+        *(["readings"] if with_count else []),
+        *[F.try_divide(c, f"n_{c}").alias(f"avg_{c}") for c in fields],
     )
 
 

@@ -58,6 +58,12 @@ def test_bad_values_give_all_nulls(spark):
         assert all(v is None for v in row.values())
 
 
+def test_only_standard_json_is_read(spark):
+    """Single quotes and NaN aren't JSON, so nothing of such a message is kept."""
+    rows = decoded(spark, ["{'car_id':1,'speed':5}", '{"car_id":1,"speed":NaN}', '{"car_id":1,"speed":-Infinity}', '{"car_id":01}'])
+    assert all(value is None for row in rows for value in row.values())
+
+
 def test_negative_speed_and_null_time(spark):
     (row,) = decoded(spark, [{**GOOD, "speed": -45, "event_time": None}])
     assert row["speed"] == -45 and row["event_time"] is None

@@ -33,6 +33,24 @@ def test_no_python_udfs_in_default_paths(spark, sf001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
+def test_messages_are_parsed_once(spark, sf001):
+    """However often filters and columns use the decoded fields."""
+    inputs.start(spark)
+    alerts = alert_ops.threshold_alerts(inputs.decoded_enriched(spark, sf001))
+    plan = alerts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_windows_shuffle_sums_of_seconds(spark):
+    """Twenty readings a second of one car are shuffled as one row."""
+    readings = spark.sql("""SELECT timestamp_seconds(id div 20) AS event_time, 1L AS car_id, 1 AS gear, 2 AS speed, 3 AS rpm
+                            FROM range(0, 20000, 1, 1)""")
+    windows = sliding_averages(readings)
+    assert windows.count() == 1009
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 4  # two, each shown in the initial and the final plan
+
+
 def test_per_car_lag_has_no_single_partition_step(spark, sf001):
     inputs.start(spark)
     plan = executed_plan(lagged_averages(sliding_averages(inputs.decoded_enriched(spark, sf001)), "car"))
