@@ -29,8 +29,15 @@ def enrich(
     ``max_broadcast_rows`` rows. A larger fleet is shuffle-joined; AQE's skew
     join then splits the hot car's partition across tasks.
     """
-    dim = car_dimension(cars, models, colors).drop("model_id", "color_id")
-    joined = join_small(readings, dim, "car_id", max_rows=max_broadcast_rows, size_probe=cars)
+    return add_car(readings, car_dimension(cars, models, colors), max_broadcast_rows, size_probe=cars)
+
+
+def add_car(
+    readings: DataFrame, dimension: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, size_probe: DataFrame | None = None
+) -> DataFrame:
+    """The same from a finished car dimension; ``size_probe`` is counted in its place to tell whether it is small."""
+    dim = dimension.drop("model_id", "color_id")
+    joined = join_small(readings, dim, "car_id", max_rows=max_broadcast_rows, size_probe=size_probe)
     return joined.select(
         *[c for c in ENRICHED_FIELDS if c != "expected_gear"],
         expected_gear("speed").alias("expected_gear"),

@@ -12,6 +12,7 @@ from fleetpulse.functions.json import decode_values
 from fleetpulse.operators.alerts import alert_rule
 from fleetpulse.schemas import ENRICHED_FIELDS, ENRICHED_SCHEMA
 from fleetpulse.sources.topics import Topic, read_topic_stream
+from fleetpulse.sources.versions import VersionedTable
 
 # What makes a reading newer, in this order: its event time, then its message.
 MESSAGE_ORDER = ["timestamp", "partition", "offset", "topic"]
@@ -32,22 +33,19 @@ def newest_readings(readings: DataFrame) -> DataFrame:
 class BoardSink:
     """Merge every batch into the board at ``location``, which has one row per car.
 
-    Two copies take turns: a batch reads the one that the batch before wrote and
-    replaces the other. So a retried batch finds its input unchanged, a stop in
-    mid-write loses no car, and storage stays bounded. The first batch of a new
-    checkpoint begins a new board.
+    Every batch writes a new version from the one before it, so a retried batch finds its
+    input unchanged, a stop in mid-write loses no car, and other jobs can read the
+    board at any time. The first batch of a new checkpoint begins a new board.
     """
 
     location: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # Run in order of batches; the copy before batch 0 is an empty one.
-        before, after = (f"{self.location}/copy={i % 2}" for i in (batch_id - 1, batch_id))
-        new = newest_readings(batch)
-        if batch_id == 0:
-            new.limit(0).write.mode("overwrite").parquet(before)
-        known = batch.sparkSession.read.parquet(before)
-        newest_readings(new.unionByName(known)).write.mode("overwrite").parquet(after)
+        board = VersionedTable(self.location)
+        newest = newest_readings(batch)
+        if batch_id:
+            newest = newest_readings(newest.unionByName(board.read(batch.sparkSession, batch_id - 1)))
+        board.write(newest, batch_id)
 
 
 def board_writer(spark: SparkSession, topic: Topic, location: str, checkpoint: str) -> DataStreamWriter:
@@ -58,5 +56,4 @@ def board_writer(spark: SparkSession, topic: Topic, location: str, checkpoint: s
 
 def read_board(spark: SparkSession, location: str) -> DataFrame:
     """The board: every car's newest reading, and whether it breaks a driving rule (``alerting``)."""
-    newest = newest_readings(spark.read.parquet(location).drop("copy"))
-    return newest.select(*ENRICHED_FIELDS, F.coalesce(alert_rule(), F.lit(False)).alias("alerting"))
+    return VersionedTable(location).read(spark).select(*ENRICHED_FIELDS, F.coalesce(alert_rule(), F.lit(False)).alias("alerting"))

@@ -9,6 +9,7 @@ streaming file sink for stateless enrichment, and per-batch folders
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from fleetpulse.functions.columns import window_key
 from fleetpulse.functions.json import decode_values, encode_rows
 from fleetpulse.operators.alerts import DEFAULT_LIMITS, DrivingLimits, sort_for_display, threshold_alerts
 from fleetpulse.operators.anomalies import DEFAULT_JUMPS, JumpLimits, anomalies
-from fleetpulse.operators.enrich import enrich
+from fleetpulse.operators.dimensions import car_dimension
+from fleetpulse.operators.enrich import add_car
 from fleetpulse.operators.windows import WINDOW_SIZE, WINDOW_SLIDE, lagged_averages, sliding_averages
 from fleetpulse.operators.windows import stream_window_averages as _windows_of_stream
 from fleetpulse.schemas import AVERAGE_FIELDS, ENRICHED_FIELDS, ENRICHED_SCHEMA, READING_SCHEMA
@@ -46,19 +48,15 @@ def _publish_batch(rows: DataFrame, key, topic: Topic | None, batch_id: int) ->
 # --- stateless: enrichment and alerts -------------------------------------------------
 
 
-def static_car_dimension(cars: DataFrame, snapshot: str) -> DataFrame:
-    """Snapshot a static table read when a stream starts, as a Parquet table at ``snapshot``.
+def frozen(table: DataFrame, snapshot: str) -> DataFrame:
+    """Write a table read when a stream starts to ``snapshot``, and read that.
 
     The stream joins every batch against this snapshot, so replacing the source
     table while the query runs neither breaks nor changes it; restart the
     query to pick up a new one.
     """
-    cars.write.parquet(snapshot)
-    return cars.sparkSession.read.parquet(snapshot)
-
-
-def _frozen(snapshot: str, **tables: DataFrame) -> list[DataFrame]:
-    return [static_car_dimension(table, f"{snapshot}/{name}") for name, table in tables.items()]
+    table.write.parquet(snapshot)
+    return table.sparkSession.read.parquet(snapshot)
 
 
 def enriched_stream(
@@ -72,10 +70,10 @@ def enriched_stream(
 ) -> DataFrame:
     """The readings topic as a stream of enriched readings (stream-static inner joins).
 
-    The fleet, models and colors are snapshotted to ``fleet_snapshot`` (a new folder) when the stream is defined.
+    The fleet with its models and colors is snapshotted to ``fleet_snapshot`` (a new folder) when the stream is defined.
     """
     decoded = decode_values(read_topic_stream(spark, readings, files_per_batch), READING_SCHEMA)
-    return enrich(decoded, *_frozen(fleet_snapshot, cars=cars, models=models, colors=colors))
+    return add_car(decoded, frozen(car_dimension(cars, models, colors), fleet_snapshot))
 
 
 def enrich_writer(enriched: DataFrame, out: Topic, checkpoint: str) -> DataStreamWriter:
@@ -131,15 +129,19 @@ def stream_window_averages(
 class AnomalySink:
     """Per-car jump anomalies over finalized windows, with each car's last window kept across batches.
 
-    State under ``state``: ``delta/batch=<N>`` holds the last window of each
-    car that had windows in batch N, and every ``compact_every`` batches
-    ``snapshot/v=<N>`` holds the last window of every car seen so far. Batch N
-    looks up the previous windows of its own cars in the latest snapshot plus
-    the deltas after it, computes lags and anomalies, writes them to
-    ``out/batch=N`` and then its own delta (or snapshot). A retried batch reads
-    the same state and replaces the same folders, so its result is the same
-    and each anomaly is written once. Per batch, the work grows with the
-    batch and the deltas, not with the whole fleet, except at a snapshot.
+    State under ``state``: a delta holds the last window of each car that had
+    windows in one batch, and every ``compact_every`` batches a snapshot holds the
+    last window of every car seen so far. Batch N looks up the previous windows
+    of its own cars in the latest snapshot plus the deltas after it, computes
+    lags and anomalies, writes them to ``out/batch=N`` and then its own delta
+    (or snapshot). A retried batch reads the same state and replaces the same
+    folders, so its result is the same and each anomaly is written once. Per
+    batch, the work grows with the batch and the deltas, not with the whole
+    fleet, except at a snapshot.
+
+    Stored versions stay bounded: a delta takes the place of the one ``compact_every`` batches
+    before it, which the snapshot since then holds, and two snapshots take turns. So
+    versions of earlier runs on the same checkpoint go too, but none that a retry reads.
     """
 
     out: str
@@ -159,14 +161,20 @@ class AnomalySink:
         """Last window per car as of the end of batch ``batch_id - 1``; fails if any part of the state is missing."""
         if batch_id == 0:
             return None
-        last = batch_id - 1
-        base = last // interval * interval
-        paths = [f"{self.state}/snapshot/v={base}"] + [f"{self.state}/delta/batch={b}" for b in range(base + 1, batch_id)]
-        parts = [spark.read.parquet(path).select(*cols) for path in paths]
-        known = parts[0]
-        for p in parts[1:]:
-            known = known.unionByName(p)
-        return known
+        base = (batch_id - 1) // interval * interval
+        parts = [spark.read.parquet(self._version(b, interval)).select(*cols) for b in range(base, batch_id)]
+        return reduce(DataFrame.unionByName, parts)
+
+    def _version(self, batch_id: int, interval: int) -> str:
+        """Where a batch leaves its last windows."""
+        if batch_id % interval == 0:
+            return f"{self.state}/snapshot/place={batch_id // interval % 2}"
+        return f"{self.state}/delta/place={batch_id % interval}"
+
+    def last_windows(self, spark: SparkSession) -> DataFrame:
+        """Each car's last window so far."""
+        cols = ["car_id", "window_start", "window_end", *AVERAGE_FIELDS]
+        return self._last_per_car(spark.read.parquet(f"{self.state}/*/place=*").select(*cols), cols)
 
     @staticmethod
     def _last_per_car(rows: DataFrame, cols: list[str]) -> DataFrame:
@@ -190,11 +198,8 @@ class AnomalySink:
             _write_batch(found, self.out, batch_id)
             _publish_batch(found, window_key("car_id", "window_start"), self.topic, batch_id)
             found.unpersist()
-            if batch_id % interval == 0:
-                everything = new if known is None else new.unionByName(known)
-                self._last_per_car(everything, cols).write.mode("overwrite").parquet(f"{self.state}/snapshot/v={batch_id}")
-            else:
-                self._last_per_car(new, cols).write.mode("overwrite").parquet(f"{self.state}/delta/batch={batch_id}")
+            kept = new if known is None or batch_id % interval else new.unionByName(known)
+            self._last_per_car(kept, cols).write.mode("overwrite").parquet(self._version(batch_id, interval))
         finally:
             new.unpersist()
 

@@ -7,6 +7,7 @@ from fleetpulse.plans.publish import run_topic
 from fleetpulse.schemas import ENRICHED_TOPIC
 from fleetpulse.session import fresh_folder
 from fleetpulse.sources.topics import append_dump
+from fleetpulse.sources.versions import VersionedTable
 from fleetpulse.streaming.board import board_writer, read_board
 from fleetpulse.streaming.control import run_available
 
@@ -30,3 +31,13 @@ def test_late_and_repeated_messages_change_nothing(spark, odd):
         run_available(board_writer(spark, topic, location, checkpoint))
     got = rows_of(inputs.output(read_board(spark, location)))
     assert got == duck_rows(duck_connection(odd, ("enriched_messages",)), streams.CAR_STATUS_SQL)
+
+
+def test_a_version_can_be_read_while_newer_ones_are_written(spark, tmp_path):
+    table = VersionedTable(str(tmp_path / "table"), keep=3)
+    for version in range(5):
+        table.write(spark.range(version, version + 1), version)
+        if version == 2:
+            reader = table.read(spark)
+    assert reader.first()[0] == 2 and table.read(spark).first()[0] == 4
+    assert len(list((tmp_path / "table").glob("place=*"))) == 3

@@ -174,7 +174,9 @@ def test_anomaly_state_survives_a_new_interval_and_fails_when_missing(spark, tmp
     for i, batch in enumerate(_window_batches(spark, 8)):
         sq.AnomalySink(out, state, compact_every=3 if i < 5 else 4)(batch, i)
     assert spark.read.parquet(out).count() == 7
-    lost = Path(state) / "snapshot" / "v=6"
+    assert len(list(Path(state).glob("*/place=*"))) == 4  # two snapshots and two deltas, however many batches
+    assert sq.AnomalySink(out, state).last_windows(spark).first().avg_speed == 60.0 * 7
+    lost = Path(state) / "snapshot" / "place=0"
     lost.rename(tmp_path / "lost")
     with pytest.raises(AnalysisException):
         sq.AnomalySink(out, state)(next(_window_batches(spark, 1)), 8)
