@@ -33,6 +33,7 @@ from fleetpulse.schemas import (
     ENRICHED_SCHEMA,
     ENRICHED_TOPIC,
     LAG_FIELDS,
+    MESSAGE_SCHEMA,
     READINGS_TOPIC,
     WINDOW_AVERAGE_FIELDS,
 )
@@ -266,6 +267,28 @@ def stream_anomalies_resume(spark: SparkSession, folder: str) -> DataFrame:
     return output(_batch_rows(spark, out, [*WINDOW_AVERAGE_FIELDS, *LAG_FIELDS]))
 
 
+def anomaly_state_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Each car's last final window, as the anomaly stream keeps it over several runs.
+
+    The enriched topic is fed in order of event time, and the state is compacted every other batch.
+    """
+    inputs.start(spark)
+    state, checkpoint = fresh_folder(spark, "anomaly-state"), fresh_folder(spark, "checkpoint-anomalies")
+    sink = sq.AnomalySink(fresh_folder(spark, "anomalies"), state, compact_every=2)
+    topic = run_topic(spark, ENRICHED_TOPIC)
+    columns = MESSAGE_SCHEMA.fieldNames()
+    timed = decode_values(inputs.enriched_messages(spark, folder), ENRICHED_SCHEMA, keep=columns)
+    for part in dump_slices(timed, REPLAY_SLICES, "event_time"):
+        append_dump(part.select(*columns), topic)
+        run_available(sq.anomaly_writer(_window_stream(spark, topic), sink, checkpoint))
+    return output(sink.last_windows(spark))
+
+
+ANOMALY_STATE_SQL = f"""
+SELECT * FROM ({STREAM_SLIDING_AVERAGES_SQL}) QUALIFY row_number() OVER (PARTITION BY car_id ORDER BY window_start DESC) = 1
+"""
+
+
 def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding averages over the enriched topic replayed in producer order, late readings dropped.
 

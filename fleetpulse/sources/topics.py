@@ -141,12 +141,12 @@ def topic_stream_writer(messages: DataFrame, topic: Topic, checkpoint: str, mode
     )
 
 
-def dump_slices(messages: DataFrame, slices: int) -> list[DataFrame]:
-    """A topic dump in ``slices`` parts by producer time, earliest first; messages without a time come first.
+def dump_slices(messages: DataFrame, slices: int, time: str = "timestamp") -> list[DataFrame]:
+    """A topic dump in ``slices`` parts by producer time or another ``time``, earliest first; messages without a time come first.
 
     Each slice is a filtered scan of the dump.
     """
-    micros = F.unix_micros("timestamp")
+    micros = F.unix_micros(time)
     shares = [i / slices for i in range(1, slices)]
     bounds = (messages.select(F.percentile_approx(micros, shares, 10000)).first()[0] or []) if shares else []
     part = F.lit(0)
