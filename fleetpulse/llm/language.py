@@ -16,17 +16,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.batches import text_udf
-from fleetpulse.llm.sampling import bounded_sample
 from fleetpulse.sources.tables import read_table
 
 UNDETERMINED = "und"
-# The model learns from up to this many whole documents, none longer than this.
-SAMPLE_DOCUMENTS = 2_000
-SAMPLE_CHARS = 20_000
+# The model learns from up to this many passages of each language, of so many characters.
+SAMPLE_PASSAGES = 900
+PASSAGE_CHARS = 3_000
 # Words in one chain, and words of one document in a row while learning, so that switches are seen.
 CHAIN = 64
 RUN = 16
@@ -263,10 +262,19 @@ def label_words(text: str, model: Model) -> list[tuple[str, str, float]]:
 
 
 def learn_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> Model:
-    """Fit the model to a sample of the labelled documents in ``docs``; null texts and labels teach nothing."""
-    labelled = docs.select(F.col(doc_id).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    labelled = labelled.where(F.col("lang").isNotNull() & (F.length("text") <= SAMPLE_CHARS))
-    rows = bounded_sample(labelled, "key", SAMPLE_DOCUMENTS).orderBy("key", "text", "lang").toPandas()
+    """Fit the model to a sample of the labelled documents in ``docs``; null texts and labels teach nothing.
+
+    Of each language, up to ``SAMPLE_PASSAGES`` are drawn by hash from documents of any length.
+    """
+    at = F.explode(F.sequence(F.lit(1), F.length("text"), F.lit(PASSAGE_CHARS))).alias("at")
+    labelled = docs.select(F.col(doc_id).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("length(text) > 0 AND lang IS NOT NULL")
+    share = F.lit(1.05 * SAMPLE_PASSAGES) / F.sum(F.ceil(F.length("text") / PASSAGE_CHARS))
+    shares = labelled.groupBy("lang").agg(share.alias("share"))
+    placed = labelled.select("*", at).withColumn("place", F.xxhash64("key", "at"))
+    drawn = placed.join(F.broadcast(shares), "lang").where(F.pmod("place", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    passages = drawn.select("key", "place", "lang", F.substring("text", F.col("at"), F.lit(PASSAGE_CHARS)).alias("text"))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
+    rows = passages.withColumn("nth", nth).where(F.col("nth") <= SAMPLE_PASSAGES).orderBy("lang", "nth").toPandas()
     return learn(rows["text"].tolist(), rows["lang"].tolist())
 
 

@@ -38,12 +38,37 @@ NOTICES = {
     "licensed under cc by sa": "cc-by-sa",
     "creative commons attribution": "cc-by",
     "creative commons zero": "cc0",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "this software is provided as is without any express or implied warranty": "zlib",
+    "licensed under the apache license": "apache",
+    "common development and distribution license": "cddl",
+    "european union public licence": "eupl",
+    "gnu free documentation license": "gfdl",
+    "sil open font license": "ofl",
+    "server side public license": "sspl",
+    "do what the fuck you want to public license": "wtfpl",
+    "python software foundation license": "psf",
+    "artistic license": "artistic",
 }
 TAG = "spdx license identifier"
-TAGGED = re.compile(r"(?ai:SPDX-License-Identifier)\s*:?[ \t]*([^\r\n]*)")
+TAGGED = re.compile(r"(?ai:SPDX-License-Identifier)[ \t]*:[ \t]*([^\r\n]*)")
 EXPRESSION = re.compile(r"\(|\)|[A-Za-z0-9][A-Za-z0-9.+:-]*")
 BINDING = {"or": 1, "and": 2, "with": 3}
 ACCEPTED = frozenset({"mit", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "isc", "cc0-1.0", "unlicense", "zlib", "0bsd"})
+# Identifiers that a tag may name, besides those that begin with "LicenseRef-"; a version may end in "+".
+KNOWN = ACCEPTED | frozenset(
+    """
+    0bsd afl-2.1 afl-3.0 agpl-1.0-only agpl-3.0 agpl-3.0-only agpl-3.0-or-later apache-1.0 apache-1.1 apache-2.0 apsl-2.0
+    artistic-1.0 artistic-2.0 bsd-1-clause bsd-2-clause bsd-2-clause-patent bsd-3-clause bsd-3-clause-clear bsd-4-clause bsl-1.0
+    busl-1.1 cc-by-3.0 cc-by-4.0 cc-by-nc-3.0 cc-by-nc-4.0 cc-by-nc-nd-4.0 cc-by-nc-sa-4.0 cc-by-nd-4.0 cc-by-sa-3.0 cc-by-sa-4.0
+    cc0-1.0 cddl-1.0 cddl-1.1 cecill-2.1 cpl-1.0 ecl-2.0 epl-1.0 epl-2.0 eupl-1.1 eupl-1.2 gfdl-1.3-only gfdl-1.3-or-later
+    gpl-1.0-only gpl-1.0-or-later gpl-2.0 gpl-2.0-only gpl-2.0-or-later gpl-3.0 gpl-3.0-only gpl-3.0-or-later isc
+    lgpl-2.0-only lgpl-2.0-or-later lgpl-2.1 lgpl-2.1-only lgpl-2.1-or-later lgpl-3.0 lgpl-3.0-only lgpl-3.0-or-later
+    lppl-1.3c mit mit-0 mpl-1.1 mpl-2.0 mpl-2.0-no-copyleft-exception ms-pl ms-rl mulanpsl-2.0 ncsa odbl-1.0 ofl-1.1 openssl
+    osl-3.0 php-3.01 postgresql psf-2.0 python-2.0 sspl-1.0 unicode-dfs-2016 unlicense upl-1.0 vim w3c wtfpl x11 zlib zpl-2.1
+    """.split()
+)
 # How sure a finding of each kind makes us that the text is under that licence.
 CERTAINTY = {"tag": 1.0, "name": 0.9, "notice": 0.7}
 
@@ -63,7 +88,8 @@ def evaluate(expression: str, accepted: frozenset[str] = ACCEPTED) -> Verdict |
     """Evaluate a licence expression; ``with`` binds tighter than ``and``, and that tighter than ``or``.
 
     A licence with an exception is accepted where the licence is. Text after the
-    end of the expression is ignored. None if there is no well-formed expression.
+    end of the expression is ignored. None if there is no well-formed expression,
+    or if it names something that isn't in ``KNOWN``.
     """
     values: list[Verdict] = []
     waiting: list[str] = []
@@ -94,6 +120,8 @@ def evaluate(expression: str, accepted: frozenset[str] = ACCEPTED) -> Verdict |
             waiting.append(word)
         elif word in BINDING or word == ")":
             return None
+        elif word.removesuffix("+") not in KNOWN and not word.startswith("licenseref-") and waiting[-1:] != ["with"]:
+            return None
         else:
             values.append(Verdict(word in accepted, frozenset([word])))
             after_value = True

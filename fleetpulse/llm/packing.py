@@ -32,6 +32,8 @@ from fleetpulse.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+# Strings that the tokenizer of byte_bpe_50k takes for a token of their own.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 # Pieces ranked together in one window group.
 GROUP_ROWS = 100_000
 # Bytes of token ids handed back to Spark at a time.
@@ -173,13 +175,17 @@ def encoder(vocabulary: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-def token_ids(text: str, vocabulary: str) -> array:
-    """Ids of a whole text.
+def token_ids(text: str, vocabulary: str, special: dict[str, int] | None = None) -> array:
+    """Ids of a whole text. Strings in ``special`` get their id there; without it they are plain text.
 
     Very long white space is encoded apart: all of it is one piece, but for its
     last character, which goes with the text behind it.
     """
     ids, at, encode = array("I"), 0, encoder(vocabulary).encode_ordinary
+    if special and any(name in text for name in special):
+        for part in re.split(f"({'|'.join(map(re.escape, special))})", text):
+            ids.extend([special[part]] if part in special else token_ids(part, vocabulary))
+        return ids
     for space in LONG_SPACE.finditer(text):
         start, end = space.start(), space.end() - (space.end() < len(text))
         ids.extend(encode(text[at:start]))
@@ -196,8 +202,9 @@ def token_pieces(
     end_id: int = END_ID,
     doc_id: str = "doc_id",
     text: str = "text",
+    special: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Tokenize whole texts and cut only those longer than ``capacity``.
+    """Tokenize whole texts (with ``special`` as in :func:`token_ids`) and cut only those longer than ``capacity``.
 
     Returns ``doc_id, piece, start, length, ids``; ``ids`` are the token ids as
     little-endian unsigned 32-bit numbers. Each document ends with ``end_id``; a
@@ -208,7 +215,7 @@ def token_pieces(
         for batch in batches:
             rows, waiting = [], 0
             for key, body in zip(batch["doc_id"], batch["text"], strict=True):
-                tokens = token_ids(body or "", vocabulary)
+                tokens = token_ids(body or "", vocabulary, special)
                 tokens.append(end_id)
                 start, end = 0, (len(tokens) - 1) % capacity + 1
                 piece = 0
@@ -228,13 +235,13 @@ def token_pieces(
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(cut, schema)
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, special: dict[str, int] | None = None) -> DataFrame:
     """Packed sequences with their token ids: one row per piece, as in :func:`token_pieces`, and its place."""
-    return best_fit_pack(materialize(token_pieces(docs, vocabulary, capacity), "pieces"), "length", capacity)
+    return best_fit_pack(materialize(token_pieces(docs, vocabulary, capacity, special=special), "pieces"), "length", capacity)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies, with a checksum in place of its token ids."""
-    pieces = token_pieces(read_table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.tiktoken"))
+    pieces = token_pieces(read_table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.tiktoken"), special=SPECIAL_TOKENS)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return best_fit_pack(materialize(digests, "pieces"), "length", SEQUENCE_TOKENS)

@@ -25,7 +25,8 @@ def count_tokens(spark: SparkSession, path: str, separator: int, width: int = 2,
     """One row per document: ``start`` in the stream, ``tokens`` without the separator, and whether it has ``ended``.
 
     ``width`` is the bytes of an id, little-endian. Ids after the last separator
-    are a document that has not ended. Empty documents count; empty files do not matter.
+    are a document that has not ended. Empty documents count; empty files do not matter,
+    nor do bytes at the end of a file that make no whole id.
     A file must fit a task's memory (Spark reads binary files whole, up to 2 GB).
     """
     step = block_bytes // width * width
@@ -33,7 +34,7 @@ def count_tokens(spark: SparkSession, path: str, separator: int, width: int = 2,
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ends = [
-                np.flatnonzero(np.frombuffer(ids, f"<u{width}") == separator) + begin
+                np.flatnonzero(np.frombuffer(ids, f"<u{width}", len(ids) // width) == separator) + begin
                 for ids, begin in zip(batch["ids"], batch["begin"], strict=True)
             ]
             yield batch[["file", "begin"]].assign(ends=ends)

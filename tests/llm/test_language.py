@@ -62,3 +62,11 @@ def test_odd_texts(spark, docs, model):
     assert predict(texts, unlabelled)["lang"].tolist() == ["und"] * len(texts)
     clash = spark.createDataFrame([(1, None, 2)], "lang int, text string, score int")
     assert clash.select(language("text", model).alias("x")).first().x.lang == "und"
+
+
+def test_rare_languages_and_long_documents_teach(spark):
+    """One language in 20 of 5,000 documents, and another in a single long one."""
+    rows = [(k, "the cat and the dog", "en") for k in range(5000)] + [(k, "el gato y el perro " * 10, "es") for k in range(20)]
+    rows.append((9, "le chat et le chien " * 5000, "fr"))
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert list(predict(pd.Series(["y el gato", "et le chien", "the dog"]), model)["lang"]) == ["es", "fr", "en"]

@@ -74,3 +74,9 @@ def test_document_licenses(spark, sf001):
         assert (r.n_words, r.n_base, r.first_word, r.last_word) == (n_words, len(at), min(at, default=None), max(at, default=None))
         assert r.base_labels == ",".join(sorted({label for _, label in found}))
         assert set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) and 0 <= r.score <= 1
+
+
+def test_prose_behind_a_tag_is_no_licence():
+    for text in ("Add SPDX-License-Identifier tags are useful", "SPDX-License-Identifier:\nmit", "SPDX-License-Identifier: see below"):
+        assert scan(text)[1:] == ([], None)
+    assert [f["label"] for f in scan("SPDX-License-Identifier: LicenseRef-Own OR GPL-2.0+")[1]] == ["gpl-2.0+", "licenseref-own"]

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from fleetpulse.llm.packing import best_fit_pack, best_fit_runs, pack_documents, packed_pieces, token_ids
+from fleetpulse.llm.packing import SPECIAL_TOKENS, best_fit_pack, best_fit_runs, pack_documents, packed_pieces, token_ids
 from fleetpulse.llm.vocabulary import vocabulary_file
 
 
@@ -50,9 +50,8 @@ def test_documents_come_back_whole(spark):
     texts = [None, "", "a", "Hello  world!\n\n <|endoftext|> #é" * 3, "long word " * 700, "x" * 9000, "same", "same"]
     rows = [(i if t != "same" else 6, t, "old") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, sequence_id string")
-    got = pack_documents(docs, vocabulary_file("byte_bpe_50k.tiktoken"), 64).collect()
+    got = pack_documents(docs, vocabulary_file("byte_bpe_50k.tiktoken"), 64, SPECIAL_TOKENS).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in got:
         ids = array("I", bytes(r.ids))

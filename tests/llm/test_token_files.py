@@ -25,3 +25,9 @@ def test_documents_across_blocks_and_files(spark, tmp_path, width, block):
 def test_no_tokens(spark, tmp_path):
     (tmp_path / "empty.bin").write_bytes(b"")
     assert count_tokens(spark, str(tmp_path), 0).count() == 0
+
+
+def test_bytes_that_make_no_whole_id_do_not_matter(spark, tmp_path):
+    (tmp_path / "a.bin").write_bytes(bytes([5, 0, 9, 0, 7, 0, 1]))
+    rows = count_tokens(spark, str(tmp_path), 9).collect()
+    assert sorted((r.start, r.tokens, r.ended) for r in rows) == [(0, 1, True), (2, 1, False)]
