@@ -12,6 +12,20 @@ HOLD_SECONDS = 60
 MAX_INT = 2**31 - 1
 
 
+def with_time_covered(moments: DataFrame, hold_seconds: int, bucket_seconds: int) -> DataFrame:
+    """Add ``_covered``: microseconds until the car's next moment, or 0 if that is more than ``hold_seconds`` away.
+
+    ``moments`` has one row per ``car_id`` and ``_t`` in epoch microseconds.
+    """
+    width, hold = bucket_seconds * 1_000_000, hold_seconds * 1_000_000
+    own = F.floor(F.col("_t") / F.lit(width))
+    opens = F.floor((F.col("_t") - F.lit(hold)) / F.lit(width))
+    shown = moments.withColumn("_own", own).withColumn("_bucket", F.explode(F.array_distinct(F.array(own, opens))))
+    following = F.lead("_t").over(Window.partitionBy("car_id", "_bucket").orderBy("_t")) - F.col("_t")
+    held = shown.withColumn("_gap", following).where("_bucket = _own")
+    return held.withColumn("_covered", F.when(F.col("_gap") <= hold, F.col("_gap")).otherwise(0).cast("double"))
+
+
 def daily_mileage(
     readings: DataFrame, hold_seconds: int = HOLD_SECONDS, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
@@ -29,15 +43,8 @@ def daily_mileage(
     moments = usable.groupBy("car_id", F.unix_micros("event_time").alias("_t")).agg(
         F.max(F.abs(F.col("speed").cast("long"))).alias("_speed")
     )
-    width, hold = bucket_seconds * 1_000_000, hold_seconds * 1_000_000
-    own = F.floor(F.col("_t") / F.lit(width))
-    opens = F.floor((F.col("_t") - F.lit(hold)) / F.lit(width))
-    shown = moments.withColumn("_own", own).withColumn("_bucket", F.explode(F.array_distinct(F.array(own, opens))))
-    following = F.lead("_t").over(Window.partitionBy("car_id", "_bucket").orderBy("_t")) - F.col("_t")
-    held = shown.withColumn("_gap", following).where("_bucket = _own")
-    covered = F.when(F.col("_gap") <= hold, F.col("_gap")).otherwise(0).cast("double")
     return (
-        held.withColumn("_covered", covered)
+        with_time_covered(moments, hold_seconds, bucket_seconds)
         .groupBy("car_id", F.to_date(F.timestamp_micros("_t")).alias("day"))
         .agg(
             (F.sum(F.col("_speed") * F.col("_covered")) / F.lit(3.6e9)).alias("distance_km"),

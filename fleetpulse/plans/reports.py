@@ -1,14 +1,17 @@
-"""Reports for people who run the fleet: incidents, mileage and faults in the fleet table."""
+"""Reports for people who run the fleet: incidents, mileage, drivers, usual ranges and faults in the fleet table."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import audit, incidents as inc, mileage
+from fleetpulse.operators import audit, incidents as inc, mileage, ranges, scorecard
 from fleetpulse.operators import windows as win
 from fleetpulse.plans import inputs
 from fleetpulse.plans.inputs import DECODED_ENRICHED_SQL, DECODED_READINGS_SQL, output
 from fleetpulse.plans.windows import LAGGED_AVERAGES_SQL
+from fleetpulse.session import fresh_folder
 
 
 def incidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,3 +74,36 @@ p AS (SELECT *, 'no_color' AS problem FROM f WHERE color_id IS NULL
 SELECT p.car_id, driver_id, car_model, color_id, problem, CAST(coalesce(readings, 0) AS BIGINT) AS readings
 FROM p LEFT JOIN n ON p.car_id = n.car_id
 """
+
+
+def driver_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver, the time observed and the share of it spent breaking each driving rule."""
+    inputs.start(spark)
+    return output(scorecard.driver_scorecard(inputs.decoded_enriched(spark, folder)))
+
+
+DRIVER_SCORECARD_SQL = f"""
+WITH r AS (SELECT driver_id, car_id, event_time, coalesce(bool_or(speed > 120), false) AS s, coalesce(bool_or(gear <> expected_gear), false) AS g,
+                  coalesce(bool_or(rpm > 6000), false) AS m
+           FROM ({DECODED_ENRICHED_SQL}) WHERE driver_id IS NOT NULL AND car_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL),
+t AS (SELECT car_id, event_time, epoch_us(lead(event_time) OVER (PARTITION BY car_id ORDER BY event_time)) - epoch_us(event_time) AS gap
+      FROM (SELECT DISTINCT car_id, event_time FROM r)),
+c AS (SELECT r.*, CASE WHEN gap <= 60000000 THEN gap / 1e6 ELSE 0 END AS secs FROM r JOIN t USING (car_id, event_time))
+SELECT driver_id, sum(secs) AS observed_seconds, sum(CASE WHEN s THEN secs ELSE 0 END) AS speed_seconds,
+       sum(CASE WHEN g THEN secs ELSE 0 END) AS gear_seconds, sum(CASE WHEN m THEN secs ELSE 0 END) AS rpm_seconds,
+       CASE WHEN sum(secs) > 0 THEN sum(CASE WHEN s OR g OR m THEN secs ELSE 0 END) / sum(secs) END AS breach_share
+FROM c GROUP BY driver_id
+"""
+
+
+def usual_ranges(
+    spark: SparkSession, folder: str, location: str | None = None, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Add the enriched topic to the daily summaries at ``location``, and read each car's usual ranges over some days from them.
+
+    The summaries are a new table by default.
+    """
+    inputs.start(spark)
+    location = location or fresh_folder(spark, "daily-ranges")
+    ranges.add_summaries(inputs.decoded_enriched(spark, folder), location)
+    return ranges.usual_ranges(ranges.read_summaries(spark, location), first_day, last_day)
