@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetpulse.plans import alerts, enrichment, fleet, reports, windows
+from fleetpulse.plans import alerts, archive, enrichment, fleet, monitoring, reports, streams, windows
 
 from helpers import duck_connection, duck_rows, rows_of
 
@@ -58,6 +58,10 @@ CASES = [
     (reports.incidents, reports.INCIDENTS_SQL),
     (reports.daily_mileage, reports.DAILY_MILEAGE_SQL),
     (reports.fleet_audit, reports.FLEET_AUDIT_SQL),
+    (reports.driver_scorecard, reports.DRIVER_SCORECARD_SQL),
+    (archive.readings_archive, archive.READINGS_ARCHIVE_SQL),
+    (monitoring.live_monitoring, monitoring.LIVE_MONITORING_SQL),
+    (streams.anomaly_state_compaction, streams.ANOMALY_STATE_SQL),
 ]
 
 
