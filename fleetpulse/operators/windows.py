@@ -59,7 +59,9 @@ def window_averages(
     slide_us = _duration_micros(slide) if slide else size_us
     fields = ("gear", "speed", "rpm")
     timed = readings.where(F.col("event_time").isNotNull()).withColumn("_micros", F.unix_micros("event_time"))
-    sums = [F.count(F.lit(1)).alias("readings"), *[F.sum(c).alias(c) for c in fields], *[F.count(c).alias(f"n_{c}") for c in fields]]
+    sums = [*[F.sum(c).alias(c) for c in fields], *[F.count(c).alias(f"n_{c}") for c in fields]]
+    counted = ["readings"] if with_count else []
+    sums += [F.count(F.lit(1)).alias(c) for c in counted]
 
     def begin(time: str, step: int) -> Column:
         return F.col(time) - F.pmod(time, F.lit(step))
@@ -76,13 +78,13 @@ def window_averages(
         dealt = panes.withColumns({**starts, "_stretch": F.explode(stretches)}).repartition("car_id", "_stretch")
         dealt = dealt.withColumn("_start", F.explode(F.sequence("_first", "_last", F.lit(slide_us))))
         dealt = dealt.where(F.floor(F.col("_start") / F.lit(stretch_us)) == F.col("_stretch"))
-        added = [F.sum(c).alias(c) for c in ("readings", *fields, *[f"n_{c}" for c in fields])]
+        added = [F.sum(c).alias(c) for c in (*counted, *fields, *[f"n_{c}" for c in fields])]
         windows = dealt.groupBy("car_id", "_stretch", "_start").agg(*added)
     return windows.select(
         "car_id",
         F.timestamp_micros("_start").alias("window_start"),
         F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
-        *(["readings"] if with_count else []),
+        *counted,
         *[F.try_divide(c, f"n_{c}").alias(f"avg_{c}") for c in fields],
     )
 
