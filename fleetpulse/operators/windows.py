@@ -36,6 +36,26 @@ def _duration_micros(duration: str) -> int:
     return int(float(amount) * scale * 1_000_000)
 
 
+def _begin(time: str, step: int) -> Column:
+    """Where the span of ``step`` that holds ``time`` begins."""
+    return F.col(time) - F.pmod(time, F.lit(step))
+
+
+def windows_of_panes(panes: DataFrame, size_us: int, slide_us: int) -> DataFrame:
+    """A row with ``_start`` for each window that a pane (``car_id, _pane``) is part of.
+
+    The rows are dealt by ``car_id`` and ``_stretch`` of time, so grouping by these and ``_start``
+    takes no further shuffle. A pane near a border goes to both stretches.
+    """
+    starts = {"_last": _begin("_pane", slide_us), "_first": F.lit(slide_us - size_us) + F.col("_pane")}
+    starts["_first"] -= F.pmod(starts["_first"], F.lit(slide_us))
+    stretch_us = max(STRETCH_SLIDES * slide_us, size_us)
+    stretches = F.array_distinct(F.array(*[F.floor(start / F.lit(stretch_us)) for start in starts.values()]))
+    dealt = panes.withColumns({**starts, "_stretch": F.explode(stretches)}).repartition("car_id", "_stretch")
+    dealt = dealt.withColumn("_start", F.explode(F.sequence("_first", "_last", F.lit(slide_us))))
+    return dealt.where(F.floor(F.col("_start") / F.lit(stretch_us)) == F.col("_stretch"))
+
+
 def window_averages(
     readings: DataFrame,
     size: str = WINDOW_SIZE,
@@ -52,8 +72,7 @@ def window_averages(
     Readings are first summed per car and pane, the longest span of which windows
     are made (a second, for the defaults), so about one row per car and
     second is shuffled, however often a car reports. Panes are then dealt by car
-    and stretch of time, where they are combined into windows without another
-    shuffle; a pane near a border goes to both stretches. So the hot car is spread over many tasks.
+    and stretch of time, where they are combined into windows. So the hot car is spread over many tasks.
     """
     size_us = _duration_micros(size)
     slide_us = _duration_micros(slide) if slide else size_us
@@ -63,21 +82,12 @@ def window_averages(
     counted = ["readings"] if with_count else []
     sums += [F.count(F.lit(1)).alias(c) for c in counted]
 
-    def begin(time: str, step: int) -> Column:
-        return F.col(time) - F.pmod(time, F.lit(step))
-
     if slide_us >= size_us:
         inside = timed.where(F.pmod("_micros", F.lit(slide_us)) < size_us)
-        windows = inside.groupBy("car_id", begin("_micros", slide_us).alias("_start")).agg(*sums)
+        windows = inside.groupBy("car_id", _begin("_micros", slide_us).alias("_start")).agg(*sums)
     else:
-        panes = timed.groupBy("car_id", begin("_micros", gcd(size_us, slide_us)).alias("_pane")).agg(*sums)
-        starts = {"_last": begin("_pane", slide_us), "_first": F.lit(slide_us - size_us) + F.col("_pane")}
-        starts["_first"] -= F.pmod(starts["_first"], F.lit(slide_us))
-        stretch_us = max(STRETCH_SLIDES * slide_us, size_us)
-        stretches = F.array_distinct(F.array(*[F.floor(start / F.lit(stretch_us)) for start in starts.values()]))
-        dealt = panes.withColumns({**starts, "_stretch": F.explode(stretches)}).repartition("car_id", "_stretch")
-        dealt = dealt.withColumn("_start", F.explode(F.sequence("_first", "_last", F.lit(slide_us))))
-        dealt = dealt.where(F.floor(F.col("_start") / F.lit(stretch_us)) == F.col("_stretch"))
+        panes = timed.groupBy("car_id", _begin("_micros", gcd(size_us, slide_us)).alias("_pane")).agg(*sums)
+        dealt = windows_of_panes(panes, size_us, slide_us)
         added = [F.sum(c).alias(c) for c in (*counted, *fields, *[f"n_{c}" for c in fields])]
         windows = dealt.groupBy("car_id", "_stretch", "_start").agg(*added)
     return windows.select(

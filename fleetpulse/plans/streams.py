@@ -9,6 +9,7 @@ once the available input is processed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from fleetpulse.operators.anomalies import anomalies
 from fleetpulse.plans import inputs
 from fleetpulse.plans.alerts import ALERT_WHERE_SQL, THRESHOLD_ALERTS_SQL
 from fleetpulse.plans.enrichment import ENRICH_READINGS_SQL, READINGS_TO_ALERTS_SQL
-from fleetpulse.plans.inputs import DECODED_ENRICHED_SQL, ENRICHED_COLUMNS_SQL, output
-from fleetpulse.plans.publish import materialize, run_topic
+from fleetpulse.plans.inputs import DECODED_ENRICHED_SQL, DECODED_READINGS_SQL, ENRICHED_COLUMNS_SQL, READING_COLUMNS_SQL, output
+from fleetpulse.plans.publish import materialize, publish_and_keep, run_topic
 from fleetpulse.plans.windows import ANOMALIES_SQL, SLIDING_AVERAGES_SQL
 from fleetpulse.schemas import (
     ALERT_TOPIC,
@@ -34,6 +35,7 @@ from fleetpulse.schemas import (
     ENRICHED_TOPIC,
     LAG_FIELDS,
     MESSAGE_SCHEMA,
+    READING_SCHEMA,
     READINGS_TOPIC,
     WINDOW_AVERAGE_FIELDS,
 )
@@ -43,6 +45,8 @@ from fleetpulse.sources.topics import Topic, append_dump, dump_slices, read_topi
 from fleetpulse.streaming import queries as sq
 from fleetpulse.streaming.board import board_writer, read_board
 from fleetpulse.streaming.control import run_available
+from fleetpulse.streaming.late import LateReadings, late_writer
+from fleetpulse.streaming.repeats import LONGEST_DELAY_SECONDS, unrepeated_writer
 
 # Parts in which a dump is replayed as a stream.
 REPLAY_SLICES = 4
@@ -320,6 +324,61 @@ def stream_anomalies_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     return output(_batch_rows(spark, sink.anomalies_path, [*WINDOW_AVERAGE_FIELDS, *LAG_FIELDS]))
 
 
+# --- repeats and late readings ------------------------------------------------------
+
+
+def deduplicated_readings(
+    spark: SparkSession, folder: str, out: Topic | None = None, run: str | None = None, delay_seconds: int = LONGEST_DELAY_SECONDS
+) -> DataFrame:
+    """The readings topic published again without redelivered messages, so that each reading counts once.
+
+    A message is a redelivery if the same key and value came at most ``delay_seconds`` before.
+    ``out`` is the topic to publish to and ``run`` the folder of checkpoint and state, both new by
+    default. The topic is replayed in parts, with a restart between them.
+    """
+    inputs.start(spark)
+    out = out or run_topic(spark, f"{READINGS_TOPIC}-unrepeated")
+    run = run or fresh_folder(spark, "unrepeated")
+    writer = partial(unrepeated_writer, spark, out=out, run=run, delay_seconds=delay_seconds)
+    _replay(spark, inputs.reading_messages(spark, folder), READINGS_TOPIC, writer)
+    published = decode_values(read_topic(spark, out), READING_SCHEMA, keep=["key"])
+    return output(published.withColumn("key", F.col("key").cast("string")))
+
+
+DEDUPLICATED_READINGS_SQL = f"""
+SELECT decode(key) AS key, {READING_COLUMNS_SQL} FROM ({DECODED_READINGS_SQL})
+QUALIFY coalesce("timestamp" - lag("timestamp") OVER (PARTITION BY key, value ORDER BY "timestamp") > INTERVAL 10 MINUTE, true)
+"""
+
+
+def late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected averages of the windows that readings came too late for, published to a topic of their own.
+
+    The enriched topic is replayed in order of arrival, with restarts. Late readings are kept in a table.
+    """
+    inputs.start(spark)
+    sink = LateReadings(fresh_folder(spark, "late-readings"))
+    checkpoint = fresh_folder(spark, "checkpoint-late")
+    _replay(spark, inputs.enriched_messages(spark, folder), ENRICHED_TOPIC, lambda topic: late_writer(spark, topic, sink, checkpoint))
+    key = window_key("car_id", "window_start")
+    return output(publish_and_keep(sink.corrections(spark), key, run_topic(spark, "corrected-averages")))
+
+
+LATE_CORRECTIONS_SQL = f"""
+WITH readings AS (SELECT *, date_trunc('hour', "timestamp") AS hour FROM ({DECODED_ENRICHED_SQL}) WHERE event_time IS NOT NULL),
+hours AS (
+  SELECT hour, max(max(event_time)) OVER (ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 SECOND AS watermark
+  FROM readings GROUP BY hour),
+placed AS (
+  SELECT r.*, w AS window_start, w + INTERVAL 10 SECOND AS window_end, coalesce(w + INTERVAL 10 SECOND <= watermark, false) AS missed
+  FROM (SELECT *, date_trunc('second', event_time) - to_seconds(unnest(range(10))) AS w FROM readings) r JOIN hours USING (hour))
+SELECT car_id, window_start, window_end, count(*) FILTER (WHERE missed) AS late_readings,
+       avg(gear) FILTER (WHERE NOT missed) AS live_avg_gear, avg(speed) FILTER (WHERE NOT missed) AS live_avg_speed,
+       avg(rpm) FILTER (WHERE NOT missed) AS live_avg_rpm, avg(gear) AS avg_gear, avg(speed) AS avg_speed, avg(rpm) AS avg_rpm
+FROM placed GROUP BY ALL HAVING late_readings > 0
+"""
+
+
 # --- routing ------------------------------------------------------------------------
 
 

@@ -42,6 +42,15 @@ def append_new_rows(rows: DataFrame, path: str, split_by: str, order: list[str])
     new.repartitionByRange(split_by, *order).write.mode("append").partitionBy(split_by).parquet(path)
 
 
+def replace_parts(rows: DataFrame, path: str, split_by: str, order: list[str]) -> None:
+    """Write ``rows`` to the table at ``path``, split by column ``split_by``, in place of the parts that they fall into.
+
+    Other parts stay as they are. Neighbours by ``order`` are written together, however many share a part.
+    """
+    out = rows.repartitionByRange(split_by, *order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    out.partitionBy(split_by).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` to ``path`` as Parquet, replacing earlier content whole.
 

@@ -62,6 +62,8 @@ CASES = [
     (archive.readings_archive, archive.READINGS_ARCHIVE_SQL),
     (monitoring.live_monitoring, monitoring.LIVE_MONITORING_SQL),
     (streams.anomaly_state_compaction, streams.ANOMALY_STATE_SQL),
+    (streams.deduplicated_readings, streams.DEDUPLICATED_READINGS_SQL),
+    (streams.late_corrections, streams.LATE_CORRECTIONS_SQL),
 ]
 
 
