@@ -26,8 +26,10 @@ UNDETERMINED = "und"
 # The model learns from up to this many passages of each language, of so many characters.
 SAMPLE_PASSAGES = 900
 PASSAGE_CHARS = 3_000
-# Words in one chain, and words of one document in a row while learning, so that switches are seen.
+# Words in one chain (longer texts have several, linked), and words of one document in a row while learning, so that switches are seen.
 CHAIN = 64
+# Smaller changes of a probability don't matter to the words after.
+LEAST_NEWS = 1e-5
 RUN = 16
 TABLE_BITS = 16
 # Bytes of text scored at a time; bounds a task's memory.
@@ -98,25 +100,58 @@ def word_scores(words: Words, weights: np.ndarray) -> np.ndarray:
     return out
 
 
+def _messages(local: np.ndarray, real: np.ndarray, moves: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each word learns from those before it, and the same with its own scores.
+
+    Nothing is learned from words that a chain doesn't have. A ``linked`` chain learns from the
+    one before it as if both were one: its words are done again for as long as that changes anything,
+    which it soon doesn't, as words far back hardly matter.
+    """
+    learned, known = np.ones_like(local), np.empty_like(local)
+    for t in range(len(local)):
+        if t:
+            learned[t] = np.where(real[t - 1, :, None], known[t - 1] @ moves, 1)
+        now = learned[t] * local[t]
+        known[t] = now / now.sum(axis=1, keepdims=True)
+    told = np.ones(local.shape[1:], local.dtype)
+    after = np.flatnonzero(linked)
+    while len(after):
+        news = known[-1, after - 1] @ moves
+        news /= news.sum(axis=1, keepdims=True)
+        again = np.abs(news - told[after]).max(axis=1) > LEAST_NEWS
+        chains, news = after[again], news[again]
+        if not len(chains):
+            break
+        told[chains] = news
+        for t in range(len(local)):
+            if t:
+                news = np.where(real[t - 1, chains, None], known[t - 1, chains] @ moves, 1)
+            now = news * local[t, chains]
+            now /= now.sum(axis=1, keepdims=True)
+            changed = np.abs(now - known[t, chains]).max(axis=1) > LEAST_NEWS
+            learned[t, chains], known[t, chains] = news, now
+            chains = chains[changed]
+            if not len(chains):
+                break
+    return learned, known
+
+
 def posteriors(
-    scores: np.ndarray, real: np.ndarray, steps: np.ndarray, counts_steps: bool = False
+    scores: np.ndarray, real: np.ndarray, steps: np.ndarray, counts_steps: bool = False, linked: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """Forward-backward over chains.
 
     ``scores`` is word x chain x language; ``real`` marks the words that chains
-    have. Returns each word's probabilities and, if asked, the expected number
-    of steps from each language to each other.
+    have, and ``linked`` the chains that go on from the one before. Returns each word's probabilities and,
+    if asked, the expected number of steps from each language to each other within chains.
     """
     local = np.where(real[:, :, None], np.exp(scores - scores.max(axis=2, keepdims=True)), 1)
-    moves = np.exp(steps)
-    forward, backward = np.empty_like(local), np.ones_like(local)
-    forward[0] = local[0] / local[0].sum(axis=1, keepdims=True)
-    for t in range(1, len(local)):
-        now = (forward[t - 1] @ moves) * local[t]
-        forward[t] = now / now.sum(axis=1, keepdims=True)
-    for t in range(len(local) - 2, -1, -1):
-        now = (local[t + 1] * backward[t + 1]) @ moves.T
-        backward[t] = now / now.sum(axis=1, keepdims=True)
+    moves = np.exp(steps).astype(local.dtype)
+    linked = np.zeros(local.shape[1], bool) if linked is None else linked
+    forward = _messages(local, real, moves, linked)[1]
+    # Backward is the same from the other end: the chain after comes before.
+    other_end = np.roll(linked[::-1], 1)
+    backward = _messages(local[::-1, ::-1], real[::-1, ::-1], moves.T, other_end)[0][::-1, ::-1]
     chances = forward * backward
     chances /= chances.sum(axis=2, keepdims=True)
     if not counts_steps:
@@ -128,23 +163,28 @@ def posteriors(
     return chances, expected
 
 
-def _chains(group: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Place of each word in chains of up to ``CHAIN`` words that never span two groups (sorted numbers)."""
+def _chains(group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place of each word in chains of up to ``CHAIN`` words that never span two groups (sorted numbers).
+
+    Also tells for every chain whether it goes on from the one before.
+    """
     first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]) if len(group) else np.zeros(0, np.int64)
     sizes = np.diff(np.r_[first, len(group)])
     within = np.arange(len(group)) - np.repeat(first, sizes)
     before = np.cumsum(np.r_[0, -(-sizes // CHAIN)])
-    return within % CHAIN, np.repeat(before[:-1], sizes) + within // CHAIN, int(before[-1])
+    linked = np.ones(before[-1], bool)
+    linked[before[:-1]] = False
+    return within % CHAIN, np.repeat(before[:-1], sizes) + within // CHAIN, linked
 
 
 def word_chances(words: Words, group: np.ndarray, model: Model) -> np.ndarray:
     """Probability of each language for every word; words of different groups are independent."""
-    at, chain, count = _chains(group)
-    scores = np.zeros((CHAIN, count, len(model.languages)), np.float32)
+    at, chain, linked = _chains(group)
+    scores = np.zeros((CHAIN, len(linked), len(model.languages)), np.float32)
     scores[at, chain] = word_scores(words, model.weights)
-    real = np.zeros((CHAIN, count), bool)
+    real = np.zeros((CHAIN, len(linked)), bool)
     real[at, chain] = True
-    return posteriors(scores, real, model.steps)[0][at, chain]
+    return posteriors(scores, real, model.steps, linked=linked)[0][at, chain]
 
 
 def learn(texts: list[str], labels: list[str]) -> Model:
@@ -182,11 +222,11 @@ def _joined(parsed: list[Words], runs: list[tuple[int, int]], labels: list[str],
 
 def _improve(model: Model, seen: list[np.ndarray], words: Words, truth: np.ndarray) -> None:
     """One gradient step: seen minus expected counts of every feature and transition."""
-    at, chain, count = _chains(np.zeros(len(truth), np.int64))
+    at, chain, linked = _chains(np.zeros(len(truth), np.int64))
     size = len(model.languages)
-    scores = np.zeros((CHAIN, count, size), np.float32)
+    scores = np.zeros((CHAIN, len(linked), size), np.float32)
     scores[at, chain] = word_scores(words, model.weights)
-    real = np.zeros((CHAIN, count), bool)
+    real = np.zeros((CHAIN, len(linked)), bool)
     real[at, chain] = True
     chances, expected = posteriors(scores, real, model.steps, counts_steps=True)
     missing = (np.eye(size)[truth] - chances[at, chain]) / len(truth)

@@ -34,6 +34,25 @@ def test_forward_backward_equals_all_paths():
     assert np.allclose(chances[:, 0], want / total) and np.allclose(moved, want_moved / total)
 
 
+@pytest.mark.parametrize("size", [3, 5, 20])
+def test_linked_chains_equal_one(size):
+    """61 words and seven more, in chains of ``size`` words or in one each; the last chain of the first text isn't full."""
+    rng = np.random.default_rng(size)
+    steps = np.log(np.eye(3) * 20 + 1)  # languages that seldom change, so that words far back matter
+    linked, parts, whole = [], [], []
+    for words in (61, 7):
+        scores = rng.normal(size=(words, 1, 3))
+        whole.append(posteriors(scores, np.ones((words, 1), bool), steps)[0][:, 0])
+        parts += [scores[at : at + size, 0] for at in range(0, words, size)]
+        linked += [at > 0 for at in range(0, words, size)]
+    real = np.arange(size)[:, None] < [len(part) for part in parts]
+    scores = np.zeros((*real.shape, 3))
+    for chain, part in enumerate(parts):
+        scores[: len(part), chain] = part
+    chances, _ = posteriors(scores, real, steps, linked=np.array(linked))
+    assert np.allclose(chances.swapaxes(0, 1)[real.T], np.concatenate(whole), atol=1e-3)
+
+
 def test_held_out_accuracy(spark, sf001, docs):
     got = document_languages(spark, sf001).join(docs.select("doc_id", "lang"), "doc_id")
     right, rows = got.where("held_out").selectExpr("avg(int(lang = lang_pred))", "count(*)").first()
