@@ -14,9 +14,7 @@ definition, so Spark joins their counts by word without a hot key.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -42,13 +40,14 @@ END = CLASSED_WORDS + (1 << 16)
 # Arrow types of a text's sums, and of what its rarer words add.
 SUMS = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
 RARE = [pa.binary(), pa.int64(), pa.int32()]
+RARE_FIELDS = ["_row", "word", "class"]
 
 
 class ClassModel(NamedTuple):
     """What scoring needs. Item numbers stand for frequent words, endings and the end of a text."""
 
     counts: DataFrame  # word, count: all words
-    frequent: dict[bytes, int]  # word: its rank
+    frequent: pa.Array  # words by rank
     frequent_counts: np.ndarray
     items: np.ndarray  # by rank
     class_of: np.ndarray  # by item
@@ -60,54 +59,70 @@ class ClassModel(NamedTuple):
     distinct: int
 
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode().lower().split()
+class Words(NamedTuple):
+    """The words of several texts, one after the other, and which text each is from."""
 
+    words: pa.Array
+    texts: np.ndarray
 
-def _ending(word: bytes) -> int:
-    return CLASSED_WORDS + int.from_bytes(word[-2:])
+    @classmethod
+    def of(cls, texts: pa.Array) -> Words:
+        """Runs of anything but ASCII white space, with ASCII letters as small ones."""
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        words, found = split.flatten(), pc.list_parent_indices(split)
+        real = pc.greater(pc.binary_length(words), 0)
+        return cls(words.filter(real).cast(pa.binary()), found.filter(real).to_numpy().astype(np.int64))
+
+    def ranks_and_items(self, frequent: pa.Array, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ranks of the words (-1: not frequent) and their items; ``items`` has those of frequent words, and one more."""
+        ranks = pc.fill_null(pc.index_in(self.words, frequent), -1).to_numpy().astype(np.int64)
+        return ranks, np.where(ranks < 0, endings(self.words), items[ranks])
+
+    def with_ends(self, items: np.ndarray, texts: int) -> np.ndarray:
+        """The items of the words of so many texts, with an end before the first text and after each."""
+        row = np.full(len(items) + texts + 1, END)
+        row[np.arange(1, len(items) + 1) + self.texts] = items
+        return row
+
+
+def endings(words: pa.Array) -> np.ndarray:
+    """The item of each word's last two bytes, or of its only one."""
+    if not len(words):
+        return np.zeros(0, np.int64)
+    _, offsets, data = words.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
+    data = np.frombuffer(data, np.uint8).astype(np.int64)
+    return CLASSED_WORDS + data[offsets[1:] - 1] + np.where(np.diff(offsets) > 1, data[offsets[1:] - 2] << 8, 0)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``word, count`` over the only column of ``texts``."""
 
-    def counts_of(held: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())], ["word", "count"])
+    def merged(held: list[pa.Table]) -> list[pa.RecordBatch]:
+        sums = pa.concat_tables(held).group_by("word").aggregate([("count", "sum")])
+        return sums.select(["word", "count_sum"]).rename_columns(["word", "count"]).to_batches()
 
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
+        held = [pa.table({"word": pa.array([], pa.binary()), "count": pa.array([], pa.int64())})]
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                held.update(_words(text))
-                if len(held) > HELD_COUNTS:
-                    yield counts_of(held)
-                    held.clear()
-        yield counts_of(held)
+            held.append(pa.table(Words.of(batch.column(0)).words.value_counts().flatten(), ["word", "count"]))
+            if sum(map(len, held)) > HELD_COUNTS:
+                yield from merged(held)
+                held = held[:1]
+        yield from merged(held)
 
     limit_batches()
     return texts.mapInArrow(count_all, "word binary, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _ranks_and_items(words: list[bytes], frequent: dict[bytes, int], items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ranks of words (-1: not frequent) and their items; ``items`` has those of frequent words, and one more."""
-    ranks = np.fromiter(map(frequent.get, words, repeat(-1)), np.int64, len(words))
-    found = items[ranks]
-    for k in np.flatnonzero(ranks < 0):
-        found[k] = _ending(words[k])
-    return ranks, found
-
-
-def count_pairs(texts: DataFrame, frequent: dict[bytes, int], items: np.ndarray) -> DataFrame:
+def count_pairs(texts: DataFrame, frequent: pa.Array, items: np.ndarray) -> DataFrame:
     """``before, item, count`` of neighbouring items. A text begins behind the end of another."""
     known = texts.sparkSession.sparkContext.broadcast((frequent, items))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            end = np.array([END])
-            found = [end]
-            for text in batch.column(0).to_pylist():
-                found += [_ranks_and_items(_words(text), *known.value)[1], end]
-            flat = np.concatenate(found)
+            words = Words.of(batch.column(0))
+            flat = words.with_ends(words.ranks_and_items(*known.value)[1], len(batch))
             pairs, counts = np.unique(flat[:-1] * (END + 1) + flat[1:], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "count"])
 
@@ -214,9 +229,9 @@ def learn_classes(
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
     frequent_counts = top["count"].to_numpy()
-    frequent = {word: rank for rank, word in enumerate(top["word"].to_pylist())}
+    frequent = pa.array(top["word"].to_pylist(), pa.binary())
     own = min(classed_words, CLASSED_WORDS, int((frequent_counts >= LEAST_COUNT).sum()))
-    items = np.array([k if k < own else _ending(word) for word, k in frequent.items()] + [END])
+    items = np.append(np.where(np.arange(len(frequent)) < own, np.arange(len(frequent)), endings(frequent)), END)
 
     pairs = materialize(count_pairs(texts, frequent, items), "word-pairs")
     # Items after this one as they are, those before it as -1, -2, ...
@@ -274,28 +289,32 @@ def scored_texts(docs: DataFrame, model: ClassModel, doc_id: str = "doc_id", tex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = known.value
-        counts = m.frequent_counts
         for batch in batches:
             rows, ids, texts = batch.columns
-            sums, rare = [], []
-            for row, text in zip(rows.to_pylist(), texts.to_pylist(), strict=True):
-                words = _words(text)
-                ranks, items = _ranks_and_items(words, m.frequent, m.items)
-                found = np.append(m.class_of[items], m.class_of[END])
-                seen = ranks >= 0
-                times = np.append(counts[ranks[seen]], m.texts)
-                likely = m.transitions[np.append(m.class_of[END], found[:-1]), found].sum()
-                likely += m.within[found[:-1][seen]].sum() + np.log10(times[:-1]).sum()
-                sums.append((len(found), int((times > 0).sum()), np.log10((times + 0.5) / size).sum(), likely))
-                others = Counter((words[k], int(found[k])) for k in np.flatnonzero(~seen))
-                rare += [(row, word, n, c) for (word, c), n in others.items()]
-            columns = [rows, ids] + [pa.array(c, t) for c, t in zip(zip(*sums), SUMS, strict=True)]
+            words = Words.of(texts)
+            ranks, items = words.ranks_and_items(m.frequent, m.items)
+            classes = m.class_of[words.with_ends(items, len(texts))]
+            seen, ends = ranks >= 0, np.arange(len(texts))
+            times = m.frequent_counts[ranks[seen]]
+            text_of = np.concatenate([words.texts[seen], ends])
+            counts = np.append(times, np.full(len(texts), m.texts))
+            # Words and ends alike follow something.
+            likely = m.transitions[classes[:-1], classes[1:]]
+            owner = np.repeat(ends, np.bincount(words.texts, minlength=len(texts)) + 1)
+            own_class = m.class_of[items]
+            sums = [
+                np.bincount(owner, minlength=len(texts)),
+                np.bincount(text_of[counts > 0], minlength=len(texts)),
+                np.bincount(text_of, np.log10((counts + 0.5) / size), len(texts)),
+                np.bincount(owner, likely, len(texts)) + np.bincount(words.texts[seen], m.within[own_class[seen]] + np.log10(times), len(texts)),
+            ]
+            columns = [rows, ids] + [pa.array(c, t) for c, t in zip(sums, SUMS, strict=True)]
             yield pa.RecordBatch.from_arrays(columns + [pa.nulls(len(rows), t) for t in RARE], fields)
-            if rare:
-                row, *columns = zip(*rare, strict=True)
-                columns = [pa.array(c, t) for c, t in zip(columns, RARE, strict=True)]
-                empty = [pa.nulls(len(row), t) for t in (ids.type, *SUMS)]
-                yield pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), *empty, *columns], fields)
+            rare = pa.table([rows.take(pa.array(words.texts[~seen])), words.words.filter(pa.array(~seen)), pa.array(own_class[~seen], pa.int32())], RARE_FIELDS)
+            for part in rare.group_by(RARE_FIELDS).aggregate([([], "count_all")]).to_batches():
+                empty = [pa.nulls(len(part), t) for t in (ids.type, *SUMS)]
+                columns = [part.column(c) for c in ("_row", "word", "count_all", "class")]
+                yield pa.RecordBatch.from_arrays([columns[0], *empty, *columns[1:]], fields)
 
     limit_batches()
     texts = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
