@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.sampling import bounded_sample
 
-# The model learns from up to this many whole transcripts, none longer than this.
-SAMPLE_TRANSCRIPTS = 2_000
+# The model learns from up to this many passages of transcripts, each of up to so many lines.
+SAMPLE_PASSAGES = 2_000
 SAMPLE_LINES = 1_000
 SMOOTHING = 0.5
 # "User:", or a word within brackets, bars, stars or behind number signs.
@@ -116,12 +116,13 @@ def parse(text: str | None, model: Model) -> list[dict]:
 def learn_roles(labelled: DataFrame, key: str, lines: str = "lines") -> Model:
     """Fit the model to a sample of transcripts whose ``lines`` are an array of ``text, role, begins``.
 
-    Transcripts with a null line or role teach nothing.
+    Long transcripts teach by passages from anywhere in them. Those with a null line or role teach nothing.
     """
-    whole = labelled.select(F.col(key).alias("key"), F.col(lines).alias("lines"))
-    whole = whole.where(F.size("lines").between(1, SAMPLE_LINES))
+    whole = labelled.select(F.col(key).alias("key"), F.col(lines).alias("lines")).where(F.size("lines") > 0)
     whole = whole.where(F.forall("lines", lambda x: x.text.isNotNull() & x.role.isNotNull() & x.begins.isNotNull()))
-    rows = bounded_sample(whole, "key", SAMPLE_TRANSCRIPTS).collect()
+    begins = F.explode(F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(SAMPLE_LINES)))
+    passages = whole.select("*", begins.alias("at")).select(F.struct("key", "at").alias("key"), F.slice("lines", F.col("at"), SAMPLE_LINES).alias("lines"))
+    rows = bounded_sample(passages, "key", SAMPLE_PASSAGES).collect()
     return learn([[(x.text, x.role, x.begins) for x in r.lines] for r in rows])
 
 

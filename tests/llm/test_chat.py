@@ -56,3 +56,11 @@ def test_learns_from_a_table(spark):
     table = spark.createDataFrame(rows, "k int, lines array<struct<text:string, role:string, begins:boolean>>")
     assert learn_roles(table, "k").roles == ["assistant", "user"]
     assert parse("User: hello", learn_roles(table.limit(0), "k")) == []
+
+
+def test_long_transcripts_teach(spark):
+    """A single transcript of 2,500 lines, whose roles begin to alternate after the first thousand."""
+    lines = [("User: hi", "user", True)] * 1000 + [("Agent: yes", "agent", True), ("User: why?", "user", True)] * 750
+    table = spark.createDataFrame([(1, lines)], "k int, lines array<struct<text:string, role:string, begins:boolean>>")
+    model = learn_roles(table, "k")
+    assert [t["role"] for t in parse("User: why?\nAgent: yes\nUser: why?", model)] == ["user", "agent", "user"]
