@@ -136,3 +136,19 @@ def test_a_format_has_its_length_and_its_characters():
     assert len(learned.steps) > 30 and sum(new) > 280
     assert not any(learned.score(value(size)) >= learned.least for size in (20, 34, 37, 60) for _ in range(50))
     assert not any(learned.score("".join(rng.choices(string.ascii_letters, k=40))) >= learned.least for _ in range(50))
+
+
+def test_every_value_and_all_text_count(spark):
+    """6,000 made-up values, one of them long, among made-up words."""
+    rng = random.Random(5)
+    signs = string.ascii_letters + string.digits + "+/"
+    values = ["".join(rng.choices(signs, k=rng.choice((20, 24)))) for _ in range(5_999)] + ["".join(rng.choices(signs, k=900))]
+    texts = [f"{'word' * (i % 3)} token={value} number-{i}" for i, value in enumerate(values)]
+    learned = learn_formats(spark.createDataFrame([*enumerate(texts), (-1, None)], "doc_id long, text string"))
+    want = learn_format(values)
+    assert (learned["assign"].shortest, learned["assign"].longest) == (20, 900)
+    assert learned["assign"].least == pytest.approx(want.least)
+    assert sorted(map(len, learned["assign"].steps)) == sorted(map(len, want.steps))
+    assert sum(learned["assign"].score(v) >= want.least - 1e-9 for v in values) > 5_990
+    assert learned.ordinary == pytest.approx(ordinary_pairs(texts))
+    assert learned.ordinary["r-"] > learned.ordinary["w-"]
