@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,18 +43,40 @@ def _begin(time: str, step: int) -> Column:
 
 
 def windows_of_panes(panes: DataFrame, size_us: int, slide_us: int) -> DataFrame:
-    """A row with ``_start`` for each window that a pane (``car_id, _pane``) is part of.
+    """A row (``car_id, _start, _panes``) for each window with panes, which it lists.
 
-    The rows are dealt by ``car_id`` and ``_stretch`` of time, so grouping by these and ``_start``
-    takes no further shuffle. A pane near a border goes to both stretches.
+    The panes (``car_id, _pane`` and more) are dealt by car and ``_stretch`` of time; one near a border goes
+    to both stretches. There they are sorted, and each window is made at the first of its panes
+    and streamed out, so a task holds panes, not the many more windows.
     """
-    starts = {"_last": _begin("_pane", slide_us), "_first": F.lit(slide_us - size_us) + F.col("_pane")}
-    starts["_first"] -= F.pmod(starts["_first"], F.lit(slide_us))
     stretch_us = max(STRETCH_SLIDES * slide_us, size_us)
-    stretches = F.array_distinct(F.array(*[F.floor(start / F.lit(stretch_us)) for start in starts.values()]))
-    dealt = panes.withColumns({**starts, "_stretch": F.explode(stretches)}).repartition("car_id", "_stretch")
-    dealt = dealt.withColumn("_start", F.explode(F.sequence("_first", "_last", F.lit(slide_us))))
-    return dealt.where(F.floor(F.col("_start") / F.lit(stretch_us)) == F.col("_stretch"))
+    last = _begin("_pane", slide_us)
+    first = F.col("_pane") + F.lit(slide_us - size_us)
+    first -= F.pmod(first, F.lit(slide_us))
+    stretches = F.array_distinct(F.array(*[F.floor(start / F.lit(stretch_us)) for start in (last, first)]))
+    dealt = panes.withColumn("_stretch", F.explode(stretches)).repartition("car_id", "_stretch")
+    in_order = Window.partitionBy("car_id", "_stretch").orderBy("_pane")
+    ahead = F.collect_list(F.struct(*[c for c in panes.columns if c != "car_id"])).over(in_order.rangeBetween(0, size_us - 1))
+    listed = dealt.select("car_id", "_stretch", "_pane", F.lag("_pane").over(in_order).alias("_before"), ahead.alias("_ahead"))
+    # Windows that start up to the pane before are made there.
+    new = F.greatest(first, _begin("_before", slide_us) + F.lit(slide_us))
+    starts = listed.where(new <= last).withColumn("_start", F.explode(F.sequence(new, last, F.lit(slide_us))))
+    inside = F.filter("_ahead", lambda pane: pane["_pane"] < F.col("_start") + F.lit(size_us))
+    return starts.where(F.floor(F.col("_start") / F.lit(stretch_us)) == F.col("_stretch")).select(
+        "car_id", "_start", F.when(F.size("_ahead") == 1, F.col("_ahead")).otherwise(inside).alias("_panes")
+    )
+
+
+def pane_sum(windows: DataFrame, column: str, where: Callable[[Column], Column] | None = None) -> Column:
+    """Sum of ``column`` over the panes of each window, or over those that meet ``where``; 0 without values."""
+    zero = F.lit(0).cast(windows.schema["_panes"].dataType.elementType[column].dataType)
+
+    def value(pane: Column) -> Column:
+        return F.coalesce(pane[column] if where is None else F.when(where(pane), pane[column]), zero)
+
+    # Most windows of cars that seldom report have a single pane, which needs no loop.
+    several = F.aggregate("_panes", zero, lambda total, pane: total + value(pane))
+    return F.when(F.size("_panes") == 1, value(F.col("_panes")[0])).otherwise(several)
 
 
 def window_averages(
@@ -87,9 +110,9 @@ def window_averages(
         windows = inside.groupBy("car_id", _begin("_micros", slide_us).alias("_start")).agg(*sums)
     else:
         panes = timed.groupBy("car_id", _begin("_micros", gcd(size_us, slide_us)).alias("_pane")).agg(*sums)
-        dealt = windows_of_panes(panes, size_us, slide_us)
-        added = [F.sum(c).alias(c) for c in (*counted, *fields, *[f"n_{c}" for c in fields])]
-        windows = dealt.groupBy("car_id", "_stretch", "_start").agg(*added)
+        windows = windows_of_panes(panes, size_us, slide_us)
+        columns = (*counted, *fields, *[f"n_{c}" for c in fields])
+        windows = windows.select("car_id", "_start", *[pane_sum(windows, c).alias(c) for c in columns])
     return windows.select(
         "car_id",
         F.timestamp_micros("_start").alias("window_start"),

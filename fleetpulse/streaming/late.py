@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetpulse.functions.json import decode_values
-from fleetpulse.operators.windows import windows_of_panes
+from fleetpulse.operators.windows import pane_sum, windows_of_panes
 from fleetpulse.schemas import ENRICHED_FIELDS, ENRICHED_SCHEMA
 from fleetpulse.sources.topics import Topic, read_topic_stream
 from fleetpulse.sources.versions import VersionedTable
@@ -79,11 +79,13 @@ class LateReadings:
         """Each car's windows that readings missed: how many did, and the averages without and with them."""
         windows = windows_of_panes(spark.read.parquet(f"{self.location}/panes").drop("batch"), SIZE_SECONDS * SECOND, SECOND)
         end = F.col("_start") + SIZE_SECONDS * SECOND
-        missed = F.coalesce(end <= F.col("watermark"), F.lit(False))
+
+        def missed(pane: Column) -> Column:
+            return F.coalesce(end <= pane["watermark"], F.lit(False))
+
         columns = [*FIELDS, *[f"n_{c}" for c in FIELDS]]
-        sums = [*[F.sum(c).alias(c) for c in columns], *[F.sum(F.when(~missed, F.col(c))).alias(f"live_{c}") for c in columns]]
-        sums.append(F.sum(F.when(missed, F.col("readings"))).alias("late_readings"))
-        found = windows.groupBy("car_id", "_stretch", "_start").agg(*sums).where("late_readings > 0")
+        sums = [*[pane_sum(windows, c).alias(c) for c in columns], *[pane_sum(windows, c, lambda p: ~missed(p)).alias(f"live_{c}") for c in columns]]
+        found = windows.select("car_id", "_start", pane_sum(windows, "readings", missed).alias("late_readings"), *sums).where("late_readings > 0")
         return found.select(
             "car_id",
             F.timestamp_micros("_start").alias("window_start"),

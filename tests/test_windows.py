@@ -55,6 +55,21 @@ def test_windows_are_half_open_and_skip_null_times(spark):
     assert {r.avg_speed for r in windows.collect()} == {10.0}
 
 
+def test_windows_are_made_once_from_sorted_seconds(spark):
+    """No table of windows is built up in a task; made-up readings with gaps, over several stretches of time."""
+    rng = random.Random(6)
+    rows = [(rng.choice((1, 2, None)), rng.choice((0, 590, 1195)) + rng.randrange(30), rng.choice((None, 50, 90))) for _ in range(60)]
+    windows = sliding_averages(spark.createDataFrame([(car, at(s), speed, 1000, 1) for car, s, speed in rows], READINGS_DDL))
+    want = {}
+    for car, start in {(car, s - k) for car, s, _ in rows for k in range(10)}:
+        speeds = [v for c, s, v in rows if c == car and start <= s < start + 10 and v is not None]
+        want[car, start] = sum(speeds) / len(speeds) if speeds else None
+    got = [(r.car_id, start_second(r.window_start), r.avg_speed) for r in windows.collect()]
+    assert len(got) == len(want) and {(car, start): speed for car, start, speed in got} == want
+    plan = windows._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[: plan.rindex("Generate explode(sequence")]
+
+
 def test_tumbling_minutes(spark):
     rows = [(1, at(59.999), 10, 0, 1), (1, at(60), 20, 0, 1), (None, at(61), 30, 0, 1)]
     got = sorted(
